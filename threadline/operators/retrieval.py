@@ -125,7 +125,9 @@ def hybrid_candidates(queries: DataFrame, index: CorpusIndex, k: int) -> DataFra
 
 def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
     """Top-k (case_id, rank, doc_pos, hybrid, cosine) by hybrid score, ties by doc_pos descending."""
-    w = Window.partitionBy("case_id").orderBy(F.desc("hybrid"), F.desc("doc_pos"))
+    # Scores are sums of floating-point terms; ranking on 9 decimals makes exact
+    # ties independent of summation order, then doc_pos breaks them.
+    w = Window.partitionBy("case_id").orderBy(F.round("hybrid", 9).desc(), F.desc("doc_pos"))
     return (
         hybrid_candidates(queries, index, k)
         .withColumn("rank", F.row_number().over(w))
@@ -166,7 +168,7 @@ def retrieval_summary(
 
 
 def bm25_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
-    w = Window.partitionBy("case_id").orderBy(F.desc("bm25"), F.desc("doc_pos"))
+    w = Window.partitionBy("case_id").orderBy(F.round("bm25", 9).desc(), F.desc("doc_pos"))
     return (
         bm25_scores(queries.where(~F.col("blank")), index)
         .withColumn("rank", F.row_number().over(w))
