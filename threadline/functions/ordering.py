@@ -2,8 +2,8 @@
 
 ``row_number() OVER (ORDER BY ...)`` with no partition key pulls every row into
 one task.  ``global_positions`` instead range-partitions and sorts the data,
-cuts the lineage with a reliable checkpoint (so both passes below see the same
-partitioning even if executors are lost), counts rows per partition, and adds
+writes that once to the shared work folder (so both passes below see the same
+rows and ids even if executors are lost), counts rows per partition, and adds
 each partition's offset to the row index inside the partition.  Only one count
 per partition reaches the driver.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadline.sources.workspace import checkpoint_root
+from threadline.sources.workspace import materialize
 
 _PID = "__pid"
 _MID = "__mid"
@@ -32,12 +32,12 @@ def global_positions(
     positions of tied rows are arbitrary.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(max(1, parts), *order).sortWithinPartitions(*order)
-    stable = sorted_df.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _MID, F.monotonically_increasing_id()
-    ).checkpoint(eager=True)
+    stable = materialize(
+        sorted_df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id()),
+        "positions",
+    )
     counts = stable.groupBy(_PID).count().collect()
     offsets: dict[int, int] = {}
     running = base

@@ -26,7 +26,7 @@ from threadline.operators import threads as th
 from threadline.operators.index import CorpusIndex, stop_words_of
 from threadline.operators.index import index_meta as build_index_meta
 from threadline.sources.tables import Tables
-from threadline.sources.workspace import checkpoint_root, work_path
+from threadline.sources.workspace import checkpoint_root, materialize, work_path
 
 BRAND = th.DEFAULT_BRAND
 
@@ -183,7 +183,7 @@ def eval_sample(spark: SparkSession, data_dir: str, n: int | None = None) -> Dat
 def corpus_index(spark: SparkSession, data_dir: str) -> CorpusIndex:
     """The index of the retrieval corpus with its tables checkpointed once."""
     t = tables(spark, data_dir)
-    docs = corpus(spark, data_dir).checkpoint(eager=True)
+    docs = materialize(corpus(spark, data_dir), "corpus")
     return CorpusIndex(docs, stop_words_of(t.intent_rules))
 
 
@@ -296,7 +296,7 @@ def trained_model_path(spark: SparkSession, data_dir: str) -> str:
     if key not in _MODELS:
         path = work_path(spark, "intent-model")
         t = tables(spark, data_dir)
-        cases = th.build_cases(t.tweets).checkpoint(eager=True)
+        cases = materialize(th.build_cases(t.tweets), "training-cases")
         weak = lb.weak_labels(cases, sp.held_out_ids(t.eval_cases, t.human_scores), t.intent_rules)
         sample = lb.balanced_training_sample(weak)
         clf.train(sample, cases, stop_words_of(t.intent_rules), path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from threadline.functions.rules import RuleBook
 from threadline.functions.text import drop_words, long_word_tokens, with_bigrams, word_tokens
+from threadline.sources.workspace import materialize
 
 K1 = 1.5
 B = 0.75
@@ -80,14 +81,15 @@ def index_vocabulary(corpus: DataFrame, stop_words: list[str], max_terms: int =
 def term_weights(rows: DataFrame, key: str, terms_col: str, vocab: DataFrame, sublinear: bool = False) -> DataFrame:
     """Unit-length TF-IDF weights ``(key, term, tf, w)`` of the vocabulary terms in ``terms_col``.
 
-    The vocabulary is capped by construction (``max_terms`` rows), so the
-    planner may broadcast it; AQE decides from its measured size.
+    The vocabulary is capped by construction (``max_terms`` rows) and comes
+    out of a top-n selection in a single partition, so it is broadcast
+    explicitly: the per-document rows stay the partitioned, streamed side.
     """
     tf = (
         rows.select(key, F.explode(F.col(terms_col)).alias("term"))
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"))
-        .join(vocab.select("term", "tfidf_idf"), "term", "inner")
+        .join(F.broadcast(vocab.select("term", "tfidf_idf")), "term", "inner")
     )
     scaled = (1.0 + F.log(F.col("tf").cast("double"))) if sublinear else F.col("tf").cast("double")
     raw = tf.withColumn("raw", scaled * F.col("tfidf_idf"))
@@ -155,5 +157,5 @@ class CorpusIndex:
     def materialize(self) -> "CorpusIndex":
         """Cut lineage: checkpoint every table once so later queries reuse them."""
         for name in ["docs", "terms", "vocab", "postings"]:
-            self._cache[name] = getattr(self, name).checkpoint(eager=True)
+            self._cache[name] = materialize(getattr(self, name), "index-" + name)
         return self

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from threadline.functions.text import is_blank, strip, word_tokens
 from threadline.operators.index import B, K1, CorpusIndex, term_weights, vector_terms
 from threadline.operators.labels import case_texts
+from threadline.sources.workspace import BROADCAST_ROWS, materialize, materialize_for_join
 
 COSINE_WEIGHT = 0.65
 LEXICAL_WEIGHT = 0.35
@@ -30,34 +31,74 @@ def eval_queries(eval_cases: DataFrame) -> DataFrame:
     )
 
 
-def bm25_postings(index: CorpusIndex) -> DataFrame:
-    """Per (term, document) BM25 contribution with binary tf, for single-word vocabulary terms."""
+def unigram_idf(index: CorpusIndex) -> DataFrame:
+    """``term, bm25_idf`` of the single-word vocabulary terms.
+
+    At most ``max_terms`` rows by construction of the vocabulary, so it is
+    broadcast to the posting scans.
+    """
     unigrams = index.vocab.where(~F.col("term").contains(" ")).select("term")
-    docs = index.docs.select(
+    return index.terms.select("term", "bm25_idf").join(F.broadcast(unigrams), "term", "left_semi")
+
+
+def _doc_norms(index: CorpusIndex) -> DataFrame:
+    return index.docs.select(
         "doc_pos",
-        (
-            F.lit(K1 + 1.0)
-            / (1.0 + K1 * ((1.0 - B) + B * F.col("doc_len") / F.col("avgdl")) + 1e-9)
-        ).alias("dnorm"),
+        (F.lit(K1 + 1.0) / (1.0 + K1 * ((1.0 - B) + B * F.col("doc_len") / F.col("avgdl")) + 1e-9)).alias("dnorm"),
     )
+
+
+def spread_postings(postings: DataFrame) -> DataFrame:
+    """Postings hash-partitioned by document into the session's shuffle partition count.
+
+    Each posting fans out to every query holding its term, so the join output
+    is far larger than the postings.  An explicit partition count keeps
+    adaptive execution from merging the (small) postings shuffle into a few
+    tasks that would then carry that whole output, and partitioning by
+    document lets the per-(query, document) sum run without another shuffle.
+    """
+    n = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return postings.repartition(n, "doc_pos")
+
+
+def bm25_postings(index: CorpusIndex) -> DataFrame:
+    """Per (term, document) BM25 contribution with binary tf, for single-word vocabulary terms."""
     return (
-        index.postings.select("doc_pos", "term")
-        .join(unigrams, "term", "left_semi")
-        .join(index.terms.select("term", "bm25_idf"), "term", "inner")
-        .join(docs, "doc_pos", "inner")
+        spread_postings(index.postings.select("doc_pos", "term"))
+        .join(F.broadcast(unigram_idf(index)), "term", "inner")
+        .join(_doc_norms(index), "doc_pos", "inner")
         .select("term", "doc_pos", (F.col("bm25_idf") * F.col("dnorm")).alias("contrib"))
     )
 
 
-def bm25_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
-    """BM25 of every (query, document) pair with a positive score; repeated query words add again."""
-    q = (
+def scoring_postings(index: CorpusIndex) -> DataFrame:
+    """Every posting with its cosine weight ``w`` and its BM25 contribution (0 for word pairs)."""
+    idf = unigram_idf(index)
+    return (
+        spread_postings(index.postings.select("doc_pos", "term", "w"))
+        .join(F.broadcast(idf), "term", "left")
+        .join(_doc_norms(index), "doc_pos", "inner")
+        .select("term", "doc_pos", "w", F.coalesce(F.col("bm25_idf") * F.col("dnorm"), F.lit(0.0)).alias("contrib"))
+    )
+
+
+def lexical_query_terms(queries: DataFrame, index: CorpusIndex) -> DataFrame:
+    """``case_id, term, qn``: occurrences of each counted query word (single-word vocabulary terms)."""
+    unigrams = index.vocab.where(~F.col("term").contains(" ")).select("term")
+    return (
         queries.select("case_id", F.explode(word_tokens(F.lower(F.col("query")))).alias("term"))
+        .join(F.broadcast(unigrams), "term", "left_semi")
         .groupBy("case_id", "term")
         .agg(F.count(F.lit(1)).alias("qn"))
     )
+
+
+def bm25_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
+    """BM25 of every (query, document) pair with a positive score; repeated query words add again."""
+    q, _ = materialize_for_join(lexical_query_terms(queries, index), "query-words")
     return (
-        q.join(bm25_postings(index), "term", "inner")
+        bm25_postings(index)
+        .join(q, "term", "inner")
         .groupBy("case_id", "doc_pos")
         .agg(F.sum(F.col("qn") * F.col("contrib")).alias("bm25"))
         .where(F.col("bm25") > 0)
@@ -72,15 +113,36 @@ def query_weights(queries: DataFrame, index: CorpusIndex) -> DataFrame:
 
 def cosine_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     """Cosine of every (query, document) pair sharing at least one vocabulary term."""
+    q, _ = materialize_for_join(query_weights(queries, index), "query-weights")
     return (
-        query_weights(queries, index)
-        .join(index.postings.select("term", "doc_pos", "w"), "term", "inner")
+        spread_postings(index.postings.select("term", "doc_pos", "w"))
+        .join(q, "term", "inner")
         .groupBy("case_id", "doc_pos")
         .agg(F.sum(F.col("qw") * F.col("w")).alias("cosine"))
         .where(F.col("cosine") > 0)
     )
 
 
+def pair_scores(queries: DataFrame, index: CorpusIndex) -> tuple[DataFrame, int]:
+    """Cosine and BM25 of every (query, document) pair sharing a term, in one join and one aggregation.
+
+    The query side (cosine weight and counted occurrences per query term) is
+    written once; its row count decides whether it is broadcast.  Returns the
+    pair table and that count.
+    """
+    cos = query_weights(queries, index).select("case_id", "term", "qw", F.lit(0).cast("long").alias("qn"))
+    lex = lexical_query_terms(queries, index).select("case_id", "term", F.lit(0.0).alias("qw"), "qn")
+    q_terms = cos.unionByName(lex).groupBy("case_id", "term").agg(F.sum("qw").alias("qw"), F.sum("qn").alias("qn"))
+    q, rows = materialize_for_join(q_terms, "query-terms")
+    pairs = (
+        scoring_postings(index)
+        .join(q, "term", "inner")
+        .groupBy("case_id", "doc_pos")
+        .agg(F.sum(F.col("qw") * F.col("w")).alias("cosine"), F.sum(F.col("qn") * F.col("contrib")).alias("bm25"))
+    )
+    return pairs, rows
+
+
 def _fillers(index: CorpusIndex, k: int) -> list[int]:
     """The ``2k - 1`` largest doc positions.
 
@@ -92,48 +154,45 @@ def _fillers(index: CorpusIndex, k: int) -> list[int]:
     return [int(r["doc_pos"]) for r in rows]
 
 
-def hybrid_candidates(queries: DataFrame, index: CorpusIndex, k: int) -> DataFrame:
+def _rank(df: DataFrame, k: int, score: str) -> DataFrame:
+    # Scores are sums of floating-point terms; ranking on 9 decimals makes exact
+    # ties independent of summation order, then doc_pos breaks them.  The
+    # rank <= k filter becomes a window group limit applied before the shuffle.
+    w = Window.partitionBy("case_id").orderBy(F.round(score, 9).desc(), F.desc("doc_pos"))
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
+    """Top-k (case_id, rank, doc_pos, hybrid, cosine) by hybrid score, ties by doc_pos descending.
+
+    Documents sharing no term with a query score 0; they fill the ranks a
+    query's scored documents leave free, taken from the ``2k - 1`` largest
+    doc positions, so the zero-score tail is never enumerated.
+    """
     live = queries.where(~F.col("blank"))
-    cos = cosine_scores(live, index)
-    bm = bm25_scores(live, index)
-    scored = cos.join(bm, ["case_id", "doc_pos"], "full_outer").select(
-        "case_id", "doc_pos", F.coalesce("cosine", F.lit(0.0)).alias("cosine"), F.coalesce("bm25", F.lit(0.0)).alias("bm25")
+    pairs, q_rows = pair_scores(live, index)
+    pairs = materialize(pairs, "pair-scores")
+    per_query = pairs.groupBy("case_id").agg(F.max("bm25").alias("m"))
+    # One row per query; no more rows than the query-term table just counted.
+    if q_rows <= BROADCAST_ROWS:
+        per_query = F.broadcast(per_query)
+    m = F.when(F.col("m") > 0, F.col("m")).otherwise(F.lit(1.0))
+    scored = pairs.join(per_query, "case_id", "inner").select(
+        "case_id", "doc_pos", "cosine", (COSINE_WEIGHT * F.col("cosine") + LEXICAL_WEIGHT * F.col("bm25") / m).alias("hybrid")
     )
+    top = materialize(_rank(scored, k, "hybrid").drop("rank"), "top-hits")
     fill = _fillers(index, k)
     if fill:
         zeros = live.select(
             "case_id",
             F.explode(F.array(*[F.lit(p).cast("long") for p in fill])).alias("doc_pos"),
             F.lit(0.0).alias("cosine"),
-            F.lit(0.0).alias("bm25"),
-        )
-        scored = (
-            scored.unionByName(zeros)
-            .groupBy("case_id", "doc_pos")
-            .agg(F.max("cosine").alias("cosine"), F.max("bm25").alias("bm25"))
-        )
-    top_bm = bm.groupBy("case_id").agg(F.max("bm25").alias("m"))
-    m = F.when(F.coalesce(F.col("m"), F.lit(0.0)) > 0, F.col("m")).otherwise(F.lit(1.0))
-    return scored.join(top_bm, "case_id", "left").select(
-        "case_id",
-        "doc_pos",
-        "cosine",
-        "bm25",
-        (COSINE_WEIGHT * F.col("cosine") + LEXICAL_WEIGHT * F.col("bm25") / m).alias("hybrid"),
-    )
-
-
-def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
-    """Top-k (case_id, rank, doc_pos, hybrid, cosine) by hybrid score, ties by doc_pos descending."""
-    # Scores are sums of floating-point terms; ranking on 9 decimals makes exact
-    # ties independent of summation order, then doc_pos breaks them.
-    w = Window.partitionBy("case_id").orderBy(F.round("hybrid", 9).desc(), F.desc("doc_pos"))
-    return (
-        hybrid_candidates(queries, index, k)
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", "hybrid", "cosine")
-    )
+            F.lit(0.0).alias("hybrid"),
+        ).join(top.select("case_id", "doc_pos"), ["case_id", "doc_pos"], "left_anti")
+        top = _rank(top.unionByName(zeros), k, "hybrid")
+    else:
+        top = _rank(top, k, "hybrid")
+    return top.select("case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", "hybrid", "cosine")
 
 
 def hybrid_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
@@ -168,10 +227,6 @@ def retrieval_summary(
 
 
 def bm25_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
-    w = Window.partitionBy("case_id").orderBy(F.round("bm25", 9).desc(), F.desc("doc_pos"))
-    return (
-        bm25_scores(queries.where(~F.col("blank")), index)
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round("bm25", 6).alias("bm25"))
+    return _rank(bm25_scores(queries.where(~F.col("blank")), index), k, "bm25").select(
+        "case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round("bm25", 6).alias("bm25")
     )

@@ -18,7 +18,7 @@ from threadline.functions.rules import RuleBook, Taxonomy, any_match
 from threadline.functions.text import normalize_ws
 from threadline.operators.labels import GENERAL_INTENT, gold_columns, seeded_order
 from threadline.operators.threads import eval_eligibility
-from threadline.sources.workspace import checkpoint_root
+from threadline.sources.workspace import materialize
 
 
 class StratumTooSmall(RuntimeError):
@@ -64,9 +64,7 @@ def stratified_split(
     # Stratum i can lose at most need*i of its first candidates to earlier strata.
     rank = F.row_number().over(Window.partitionBy("stratum").orderBy("h", "case_id"))
     limit = (F.col("stratum") + 1) * need
-    spark = cases.sparkSession
-    checkpoint_root(spark)
-    pool = exploded.withColumn("__rn", rank).where(F.col("__rn") <= limit).drop("__rn").checkpoint(eager=True)
+    pool = materialize(exploded.withColumn("__rn", rank).where(F.col("__rn") <= limit).drop("__rn"), "strata-pool")
 
     chosen = None
     for i, (label, _) in enumerate(strata):
@@ -74,11 +72,11 @@ def stratified_split(
         if chosen is not None:
             cand = cand.join(chosen.select("case_id"), "case_id", "left_anti")
         picked = cand.orderBy("h", "case_id").limit(need)
-        picked = picked.withColumn("gold_intent", F.lit(label)).checkpoint(eager=True)
+        picked = materialize(picked.withColumn("gold_intent", F.lit(label)), "stratum")
         got = picked.count()
         if got < need:
             raise StratumTooSmall(f"stratum {label!r} has {got} eligible candidates, {need} needed")
-        chosen = picked if chosen is None else chosen.unionByName(picked).checkpoint(eager=True)
+        chosen = picked if chosen is None else materialize(chosen.unionByName(picked), "strata-chosen")
 
     pos = F.row_number().over(Window.partitionBy("gold_intent").orderBy("h", "case_id"))
     out = chosen.withColumn("__pos", pos).withColumn(

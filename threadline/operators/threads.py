@@ -22,7 +22,7 @@ from threadline.functions.text import (
     strip_leading_mention,
     whitespace_words,
 )
-from threadline.sources.workspace import checkpoint_root
+from threadline.sources.workspace import materialize, materialize_observed
 
 MESSAGE_COLUMNS = [
     "tweet_id",
@@ -114,8 +114,13 @@ def dedupe_messages(tweets: DataFrame) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "thread-state")
+
+
+def _with_pending(state: DataFrame) -> tuple[DataFrame, int]:
+    """Write the state once; the write also counts the unresolved nodes."""
+    out, m = materialize_observed(state, "thread-state", pending=F.count_if(~F.col("done")))
+    return out, int(m["pending"] or 0)
 
 
 def _jump(state: DataFrame) -> DataFrame:
@@ -139,37 +144,35 @@ def _jump(state: DataFrame) -> DataFrame:
     return done.unionByName(moved)
 
 
-def _resolve(state: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Pointer-double until every node whose walk ends is resolved.
+def _resolve(state: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, int]:
+    """Pointer-double until every node whose walk ends is resolved; return the state and what is left.
 
-    After round r an unresolved acyclic node has depth >= 2**r, and all of its
-    ancestors that deep are unresolved too, so once 2**r >= (unresolved count)
-    one more round resolves every acyclic node; what stays unresolved then
-    reaches a cycle.
+    After round r a node is resolved exactly when its depth is at most some
+    bound that grows with r, and a reply chain holds a node at every depth
+    from its root down.  So while an acyclic node is still unresolved, some
+    node of its chain gets resolved in each round; a round that resolves
+    nothing proves every node left reaches a cycle.
     """
-    state = _checkpointed(state)
+    state, pending = _with_pending(state)
     r = 0
-    finishing = False
-    while r < max_rounds:
-        pending = state.where(~F.col("done")).count()
-        if pending == 0 or finishing:
-            break
-        if 2**r >= pending:
-            finishing = True
-        state = _checkpointed(_jump(state))
+    while pending > 0 and r < max_rounds:
+        state, left = _with_pending(_jump(state))
         r += 1
-    return state
+        if left == pending:
+            break
+        pending = left
+    return state, pending
 
 
-def _cycle_roots(stuck: DataFrame, edges: DataFrame) -> DataFrame:
+def _cycle_roots(stuck: DataFrame, n_stuck: int, edges: DataFrame) -> DataFrame:
     """Roots of nodes whose walk enters a cycle.
 
-    ``stuck(node)`` are those nodes, ``edges(node, parent)`` all parent links.
+    ``stuck(node)`` are those ``n_stuck`` nodes, ``edges(node, parent)`` all parent links.
     The first node reached twice is the cycle entry: a cycle node is its own
     root after a full lap (hops = cycle length); a tail node's root is the
     cycle node it enters, hops = tail distance + cycle length.
     """
-    n = stuck.count()
+    n = n_stuck
     links = stuck.join(edges, "node", "inner").select("node", F.col("parent").alias("tgt"))
     # Jump 2**k >= n steps: every jump target is then on a cycle, and the
     # minimum id over the covered stretch labels the cycle.
@@ -208,7 +211,7 @@ def _cycle_roots(stuck: DataFrame, edges: DataFrame) -> DataFrame:
     tail_state = tails.select(
         "node", "tgt", F.lit(1).cast("long").alias("dist"), F.lit(False).alias("done"), F.lit(True).alias("found")
     )
-    resolved = _resolve(entry.unionByName(tail_state)).join(cycle_nodes.select("node"), "node", "left_anti")
+    resolved = _resolve(entry.unionByName(tail_state))[0].join(cycle_nodes.select("node"), "node", "left_anti")
     tail_result = resolved.join(
         cycle_nodes.select(F.col("node").alias("tgt"), "cycle_len"), "tgt", "inner"
     ).select(
@@ -238,13 +241,13 @@ def thread_roots(messages: DataFrame) -> DataFrame:
         (F.col("parent").isNull() | F.col("present").isNull()).alias("done"),
         F.col("parent").isNull().alias("found"),
     )
-    state = _resolve(start)
+    state, n_stuck = _resolve(start)
     finished = state.where(F.col("done")).select(
         "node", F.col("tgt").alias("root_id"), F.col("dist").alias("hops"), F.col("found").alias("root_found")
     )
     stuck = state.where(~F.col("done")).select("node")
-    if stuck.limit(1).count() > 0:
-        finished = finished.unionByName(_cycle_roots(stuck, edges))
+    if n_stuck > 0:
+        finished = finished.unionByName(_cycle_roots(stuck, n_stuck, edges))
     return finished.select(
         F.col("node").alias("tweet_id"),
         "root_id",

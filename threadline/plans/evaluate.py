@@ -22,7 +22,7 @@ from threadline.operators import routing as ro
 from threadline.operators import splits as sp
 from threadline.sources.sinks import write_parquet
 from threadline.sources.tables import SYSTEM_PREDICTIONS, Tables
-from threadline.sources.workspace import checkpoint_root, path_exists, work_path
+from threadline.sources.workspace import checkpoint_root, materialize, path_exists, work_path
 
 CHUNK = 10
 
@@ -97,7 +97,7 @@ def run_evaluation(
         write_parquet(t.system_predictions, ckpt)
     checkpoint = spark.read.schema(SYSTEM_PREDICTIONS).parquet(ckpt)
     sample = sp.eval_sample(t.eval_cases, n)
-    pending = mt.resume_pending(checkpoint, sample).checkpoint(eager=True)
+    pending = materialize(mt.resume_pending(checkpoint, sample), "pending")
     if max_chunks is not None:
         pending = pending.where(F.col("chunk_no") < max_chunks)
     checklists = mt.golden_cases(t.eval_cases).select("case_id", "rubric_checklist")

@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +55,47 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
+
+    This cuts lineage like a reliable checkpoint and survives executor loss,
+    but in a single pass: an eager ``checkpoint()`` of a plan that is not
+    persisted computes it twice (once to count, once to write).  The read-back
+    also carries file sizes, which adaptive execution uses for join choices.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize` that also returns aggregate ``metrics`` computed during the same write.
+
+    The metrics (e.g. ``pending=F.count_if(...)``) are gathered by the write
+    job itself, so a loop that needs a count per round runs no extra job.
+    """
+    obs = Observation(name)
+    observed = df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()])
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    observed.write.parquet(path)
+    return spark.read.parquet(path), dict(obs.get)
+
+
+# Tables up to this many rows (a few narrow columns) are shipped whole to every
+# task instead of being shuffled; larger ones take a shuffle join.
+BROADCAST_ROWS = 2_000_000
+
+
+def materialize_for_join(df: DataFrame, name: str, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Write ``df`` once, counting its rows in the same job; hint a broadcast only if the count is small.
+
+    Returns the (possibly broadcast-hinted) table and its row count, so a
+    caller can reuse the proven bound for related tables.
+    """
+    out, m = materialize_observed(df, name, rows=F.count(F.lit(1)))
+    rows = int(m["rows"] or 0)
+    return (F.broadcast(out) if rows <= max_rows else out), rows
