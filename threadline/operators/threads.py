@@ -360,17 +360,19 @@ def capped_cases(tweets: DataFrame, brand: str = DEFAULT_BRAND, max_resolved: in
     """Cases built from the replies scanned before the ``max_resolved``-th distinct root appears.
 
     The cut-off is the first reply position of the ``max_resolved``-th root in
-    first-seen order; it is found with a bounded top-n over per-root minima
-    (one row per root), then applied as a plain filter.
+    first-seen order.  Roots are numbered by that order with distributed
+    global positions (range partitioning plus per-partition offsets), so the
+    cap can be any size without a single-task top-n; the cut-off is then
+    applied as a plain filter.
     """
+    from threadline.functions.ordering import global_positions
+
     messages = dedupe_messages(tweets)
     roots = thread_roots(messages)
     replies = brand_replies_with_roots(messages, roots, brand)
     first_seen = replies.groupBy("root_id").agg(F.min("reply_pos").alias("first_pos"))
-    head = first_seen.orderBy("first_pos").limit(max_resolved)
-    cutoff = head.agg(
-        F.when(F.count(F.lit(1)) >= max_resolved, F.max("first_pos")).alias("cutoff")
-    ).scalar()
+    numbered = global_positions(first_seen, [F.col("first_pos"), F.col("root_id")], name="seen")
+    cutoff = numbered.where(F.col("seen") == max_resolved - 1).agg(F.max("first_pos").alias("cutoff")).scalar()
     kept = replies.where(cutoff.isNull() | (F.col("reply_pos") <= cutoff))
     return assemble_cases(messages, kept)
 
