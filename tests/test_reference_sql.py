@@ -12,7 +12,7 @@ SQL = reference_sql()
 # Jobs whose SQL is a recursive walk or a full query x corpus scan are checked on
 # the main sample only; the rest also run over the small table with odd rows.
 HEAVY = {
-    "bm25_scores", "bm25_topk", "cosine_scores", "hybrid_topk", "retrieval_summary", "tfidf_postings",
+    "bm25_scores", "bm25_topk", "cosine_scores", "cosine_topk", "hybrid_topk", "retrieval_summary", "tfidf_postings",
     "index_vocabulary", "term_statistics", "index_doc_stats", "retrieval_corpus",
 }
 

@@ -44,6 +44,12 @@ def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed
 
 
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows set aside by ingest (no usable message id), with the reason, for repair upstream."""
+    _, quarantine = th.ingest_messages(tables(spark, data_dir).tweets)
+    return quarantine
+
+
 def dedupe_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return th.dedupe_messages(tables(spark, data_dir).tweets)
 
@@ -237,6 +243,11 @@ def bm25_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return rt.bm25_topk(_queries(spark, data_dir), corpus_index(spark, data_dir), k)
 
 
+def cosine_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Top-k past cases per query by vector-space similarity alone (the third retrieval variant)."""
+    return rt.cosine_topk(_queries(spark, data_dir), corpus_index(spark, data_dir), k)
+
+
 def corpus_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four index tables and return the one-row index description."""
     from threadline.plans.build import write_index
@@ -350,6 +361,24 @@ def dev_router_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("tp", "fp", "tn", "fn", *[F.round(c, 4).alias(c) for c in cols])
 
 
+def dev_router_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dev cases the full agent auto-handled although gold says escalate, with the signals behind the decision."""
+    t = tables(spark, data_dir)
+    dev = (
+        t.eval_cases.where(F.col("split") == "dev")
+        .groupBy("case_id")
+        .agg(F.min("gold_decision").alias("gold_decision"), F.min("gold_intent").alias("gold_intent"), F.min("customer_text").alias("customer_text"))
+    )
+    return (
+        process_cases(spark, data_dir)
+        .join(dev, "case_id", "inner")
+        .where((F.col("gold_decision") == "escalate") & (F.col("decision") == "auto_handle"))
+        .select(
+            "case_id", "gold_intent", "intent", "confidence", "method", "max_similarity", "groundedness", "rule_triggered", "customer_text"
+        )
+    )
+
+
 # --------------------------------------------------------------------------- checkpoint metrics
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadline.functions.text import is_blank, strip, word_tokens
 from threadline.operators.index import B, K1, CorpusIndex, term_weights, vector_terms
 from threadline.operators.labels import case_texts
-from threadline.sources.workspace import BROADCAST_ROWS, materialize, materialize_for_join
+from threadline.sources.workspace import materialize, materialize_for_join
 
 COSINE_WEIGHT = 0.65
 LEXICAL_WEIGHT = 0.35
@@ -158,8 +158,12 @@ def _rank(df: DataFrame, k: int, score: str) -> DataFrame:
     # Scores are sums of floating-point terms; ranking on 9 decimals makes exact
     # ties independent of summation order, then doc_pos breaks them.  The
     # rank <= k filter becomes a window group limit applied before the shuffle.
-    w = Window.partitionBy("case_id").orderBy(F.round(score, 9).desc(), F.desc("doc_pos"))
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # The rounded key is computed once per row as a column; as a sort
+    # expression it would be re-evaluated (through decimal rounding) on every
+    # comparison.
+    w = Window.partitionBy("case_id").orderBy(F.col("__key").desc(), F.desc("doc_pos"))
+    keyed = df.withColumn("__key", F.round(score, 9))
+    return keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).drop("__key")
 
 
 def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
@@ -170,12 +174,12 @@ def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFra
     doc positions, so the zero-score tail is never enumerated.
     """
     live = queries.where(~F.col("blank"))
-    pairs, q_rows = pair_scores(live, index)
-    pairs = materialize(pairs, "pair-scores")
-    per_query = pairs.groupBy("case_id").agg(F.max("bm25").alias("m"))
-    # One row per query; no more rows than the query-term table just counted.
-    if q_rows <= BROADCAST_ROWS:
-        per_query = F.broadcast(per_query)
+    pairs, _ = pair_scores(live, index)
+    # Two passes over the pair sums instead of writing every pair: the first
+    # keeps one row per query (its largest BM25, the normaliser), the second
+    # ranks; both stay partitioned by document, and only the per-task top-k
+    # rows of the second pass are shuffled.
+    per_query, _ = materialize_for_join(pairs.groupBy("case_id").agg(F.max("bm25").alias("m")), "query-max")
     m = F.when(F.col("m") > 0, F.col("m")).otherwise(F.lit(1.0))
     scored = pairs.join(per_query, "case_id", "inner").select(
         "case_id", "doc_pos", "cosine", (COSINE_WEIGHT * F.col("cosine") + LEXICAL_WEIGHT * F.col("bm25") / m).alias("hybrid")
@@ -230,3 +234,10 @@ def bm25_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
     return _rank(bm25_scores(queries.where(~F.col("blank")), index), k, "bm25").select(
         "case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round("bm25", 6).alias("bm25")
     )
+
+
+def cosine_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
+    """Top-k documents per query by cosine alone, ties by doc_pos descending; queries with no shared term have no rows."""
+    return _rank(cosine_scores(queries.where(~F.col("blank")), index), k, "cosine").select(
+        "case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round("cosine", 6).alias("cosine")
+    )
