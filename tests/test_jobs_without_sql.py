@@ -250,3 +250,27 @@ def test_predict_intent_cascade_is_consistent(spark, sf001):
     assert (trig["confidence"] == 0.85).all() and not trig["fallback_triggered"].astype(bool).any()
     again = _pdf(jobs.predict_intent(spark, sf001))
     assert sorted(map(tuple, again.values.tolist()), key=repr) == sorted(map(tuple, got.values.tolist()), key=repr)
+
+
+def test_stream_case_assembly_resumes_after_a_stop(spark, sf001, tmp_path):
+    import glob
+    import shutil
+
+    staging = tmp_path / "staging"
+    Tables(spark, sf001).tweets.repartitionByRange(4, "row_pos").write.parquet(str(staging))
+    parts = sorted(glob.glob(str(staging / "part-*.parquet")))
+    data = tmp_path / "data"
+    (data / "tweets.parquet").mkdir(parents=True)
+    for name in ["taxonomy", "intent_rules"]:
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), data / f"{name}.parquet")
+    work = str(tmp_path / "work")
+    for p in parts[:2]:
+        shutil.copy(p, data / "tweets.parquet")
+    from threadline.streaming.jobs import stream_case_assembly
+
+    first = _sorted_rows(stream_case_assembly(spark, str(data), work_dir=work))
+    for p in parts[2:]:
+        shutil.copy(p, data / "tweets.parquet")
+    resumed = _sorted_rows(stream_case_assembly(spark, str(data), work_dir=work))
+    assert resumed == _sorted_rows(jobs.build_cases(spark, sf001))
+    assert first != resumed

@@ -9,8 +9,10 @@ key), so a batch that is retried after a failure cannot duplicate results.
 
 Case assembly and brand volume depend on messages that may arrive in any
 later batch (a reply before its root, a late parent), so their state is the
-appended message store itself, and the final tables are derived from it with
-the batch operators; that gives exactly the batch result for any batching.
+appended message store itself.  Case assembly merges the cases that changed
+in each batch into a case table keyed by case_id; brand volume derives its
+final table from the store.  Both give exactly the batch result for any
+batching.
 """
 
 from __future__ import annotations
@@ -110,10 +112,69 @@ def _message_store(spark: SparkSession, data_dir: str, name: str, work_dir: str
     return spark.read.schema(TWEETS).parquet(store)
 
 
-def stream_case_assembly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Resolved cases over everything the stream has delivered, late and repeated messages included."""
-    messages = _message_store(spark, data_dir, "stream-cases", work_dir)
-    return th.build_cases(messages)
+def merge_changed_cases(spark: SparkSession, messages: DataFrame, cases_path: str, batch_id: int, brand: str = BRAND) -> None:
+    """Recompute cases over the message store and append only what changed to the case table.
+
+    Each appended row carries the batch id; a case that no longer qualifies
+    (its root was replaced by a later copy whose text fails the cleaning rule)
+    gets a deletion marker.  Reading the table keeps the latest row per case.
+    """
+    fresh = th.build_cases(messages, brand).withColumn("deleted", F.lit(False))
+    cols = th.CASE_COLUMNS + ["deleted"]
+    if is_directory(spark, cases_path):
+        current = current_cases(spark, cases_path, keep_deleted=True).select(*cols)
+        changed = fresh.select(*cols).exceptAll(current)
+        gone = (
+            current.where(~F.col("deleted"))
+            .join(fresh.select("case_id"), "case_id", "left_anti")
+            .withColumn("deleted", F.lit(True))
+            .select(*cols)
+        )
+        delta = changed.unionByName(gone)
+    else:
+        delta = fresh.select(*cols)
+    delta.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(cases_path)
+
+
+def current_cases(spark: SparkSession, cases_path: str, keep_deleted: bool = False) -> DataFrame:
+    """Latest row per case_id of the case table (upsert by key on read)."""
+    rows = spark.read.parquet(cases_path)
+    cols = th.CASE_COLUMNS[1:] + ["deleted"]
+    latest = rows.groupBy("case_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("c")).select(
+        "case_id", *[F.col(f"c.{c}").alias(c) for c in cols]
+    )
+    return latest if keep_deleted else latest.where(~F.col("deleted")).drop("deleted")
+
+
+def stream_case_assembly(spark: SparkSession, data_dir: str, work_dir: str | None = None, brand: str = BRAND) -> DataFrame:
+    """Resolved cases kept up to date as messages stream in, late and repeated messages included.
+
+    Thread state across batches is the message store: every batch is
+    appended to it, so a reply that arrives before its root (or a late root)
+    is threaded as soon as the missing message arrives.  After each batch the
+    cases are recomputed from the store and only changed cases are merged
+    into the case table by case_id; the stream's checkpoint makes a restarted
+    query resume after the last committed batch.
+    """
+    checkpoint_root(spark)
+    base = work_dir or work_path(spark, "stream-cases")
+    store, ckpt, cases_path = (os.path.join(base, x) for x in ("store", "_checkpoint", "cases"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(store)
+        messages = spark.read.schema(TWEETS).parquet(store)
+        merge_changed_cases(spark, messages, cases_path, batch_id, brand)
+
+    query = (
+        message_stream(spark, data_dir).writeStream.foreachBatch(handle)
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if not is_directory(spark, cases_path):
+        return th.build_cases(spark.createDataFrame([], TWEETS), brand)
+    return current_cases(spark, cases_path).select(*th.CASE_COLUMNS)
 
 
 def hourly_brand_volume(messages: DataFrame) -> DataFrame:
