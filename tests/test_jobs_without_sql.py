@@ -274,3 +274,28 @@ def test_stream_case_assembly_resumes_after_a_stop(spark, sf001, tmp_path):
     resumed = _sorted_rows(stream_case_assembly(spark, str(data), work_dir=work))
     assert resumed == _sorted_rows(jobs.build_cases(spark, sf001))
     assert first != resumed
+
+
+def test_evaluation_run_resumes_and_completes_the_checkpoint(spark, sf001, tmp_path):
+    from threadline.operators import metrics as mt
+    from threadline.plans.evaluate import run_evaluation
+    from threadline.sources.tables import SYSTEM_PREDICTIONS
+
+    out = str(tmp_path / "eval")
+    t = Tables(spark, sf001)
+    original = t.system_predictions.count()
+    pending_before = mt.resume_pending(t.system_predictions, sp.eval_sample(t.eval_cases)).count()
+    run_evaluation(spark, sf001, out, max_chunks=1)
+    after_stop = spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions"))
+    assert after_stop.count() >= original
+    metrics = run_evaluation(spark, sf001, out)
+    ckpt = spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions"))
+    assert ckpt.count() == original + pending_before
+    assert mt.resume_pending(ckpt, sp.eval_sample(t.eval_cases)).count() == 0
+    latest = mt.latest_predictions(ckpt)
+    assert latest.count() == latest.select("system", "case_id").distinct().count()
+    keys = [tuple(r) for r in metrics.select("system", "group", "metric").collect()]
+    assert len(keys) == len(set(keys)) and {k[0] for k in keys} == set(mt.SYSTEMS)
+    # A finished checkpoint leaves nothing to do: a rerun appends no rows.
+    run_evaluation(spark, sf001, out)
+    assert spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions")).count() == ckpt.count()

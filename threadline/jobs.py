@@ -187,10 +187,10 @@ def eval_sample(spark: SparkSession, data_dir: str, n: int | None = None) -> Dat
 
 
 def corpus_index(spark: SparkSession, data_dir: str) -> CorpusIndex:
-    """The index of the retrieval corpus with its tables checkpointed once."""
+    """The index of the retrieval corpus with its four tables written once, so every scoring pass reads them."""
     t = tables(spark, data_dir)
     docs = materialize(corpus(spark, data_dir), "corpus")
-    return CorpusIndex(docs, stop_words_of(t.intent_rules))
+    return CorpusIndex(docs, stop_words_of(t.intent_rules)).materialize()
 
 
 def index_doc_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from threadline.functions.rules import RuleBook, Taxonomy, any_match
 from threadline.functions.text import normalize_ws
 from threadline.operators.labels import GENERAL_INTENT, gold_columns, seeded_order
 from threadline.operators.threads import eval_eligibility
-from threadline.sources.workspace import materialize
+from threadline.sources.workspace import materialize, materialize_observed
 
 
 class StratumTooSmall(RuntimeError):
@@ -66,17 +66,26 @@ def stratified_split(
     limit = (F.col("stratum") + 1) * need
     pool = materialize(exploded.withColumn("__rn", rank).where(F.col("__rn") <= limit).drop("__rn"), "strata-pool")
 
-    chosen = None
+    # Strata are taken in order; each written pick is small (``need`` rows), so
+    # the picks so far are a union of a few file reads, and the write of each
+    # pick also counts it.
+    picks: list[DataFrame] = []
     for i, (label, _) in enumerate(strata):
         cand = pool.where(F.col("stratum") == i)
-        if chosen is not None:
-            cand = cand.join(chosen.select("case_id"), "case_id", "left_anti")
-        picked = cand.orderBy("h", "case_id").limit(need)
-        picked = materialize(picked.withColumn("gold_intent", F.lit(label)), "stratum")
-        got = picked.count()
+        for earlier in picks:
+            cand = cand.join(earlier.select("case_id"), "case_id", "left_anti")
+        picked, m = materialize_observed(
+            cand.orderBy("h", "case_id").limit(need).withColumn("gold_intent", F.lit(label)),
+            "stratum",
+            rows=F.count(F.lit(1)),
+        )
+        got = int(m["rows"] or 0)
         if got < need:
             raise StratumTooSmall(f"stratum {label!r} has {got} eligible candidates, {need} needed")
-        chosen = picked if chosen is None else materialize(chosen.unionByName(picked), "strata-chosen")
+        picks.append(picked)
+    chosen = picks[0]
+    for p in picks[1:]:
+        chosen = chosen.unionByName(p)
 
     pos = F.row_number().over(Window.partitionBy("gold_intent").orderBy("h", "case_id"))
     out = chosen.withColumn("__pos", pos).withColumn(
