@@ -180,12 +180,14 @@ def weak_labels(cases: DataFrame, held_out: DataFrame, intent_rules: DataFrame)
 def label_histogram(weak: DataFrame) -> DataFrame:
     """Examples per weak label with share and rank (aggregated rows only are ranked)."""
     counts = weak.groupBy("intent").agg(F.count(F.lit(1)).alias("examples"))
-    total = Window.partitionBy()
+    total = weak.agg(F.count(F.lit(1)).alias("total"))
+    # One row per label of the weak-label rule set (a bounded dimension), so
+    # ranking them in one window is a handful of rows.
     order = Window.orderBy(F.desc("examples"), F.asc("intent"))
-    return counts.select(
+    return counts.crossJoin(F.broadcast(total)).select(
         "intent",
         "examples",
-        (F.col("examples") / F.sum("examples").over(total)).cast("double").alias("share"),
+        (F.col("examples") / F.col("total")).cast("double").alias("share"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
 
