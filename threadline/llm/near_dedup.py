@@ -190,3 +190,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each class of :func:`near_duplicates`, the one with the smallest id.
+
+    Rows that repeat a doc_id become one, that with the smallest text.  Rows without doc_id all stay.
+    """
+    kept = near_duplicates(docs, width, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("__kept")).distinct()
+    row, text = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.struct("text").alias("text")
+    found = docs.select(F.col("doc_id").cast("long").alias("__id"), row, text).join(kept, F.col("__id") == F.col("__kept"))
+    single = found.groupBy("__id").agg(F.min_by("row", "text").alias("row")).select("row.*")
+    return single.union(docs.where("doc_id is null"))

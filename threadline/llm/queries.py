@@ -17,7 +17,11 @@ from threadline.llm.mixing import mix
 from threadline.llm.near_dedup import near_duplicates
 from threadline.llm.packing import pack
 from threadline.llm.secrets import secret_spans
+from threadline.llm.substring_dedup import remove_repeats
 from threadline.llm.token_counts import section_token_counts
+from threadline.llm.topk import top_k
+from threadline.llm.vector_dedup import near_vectors
+from threadline.llm.vectors import finite
 from threadline.sources.tables import table_path
 
 
@@ -85,3 +89,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("found", lambda x: x["kind"])
     counts = [F.size(F.filter(kinds, lambda x: x == F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth, by integer inner product."""
+    x = F.transform("embedding", lambda v: F.floor(v.cast("double") * 64))
+    vectors = _table(spark, data_dir, "embeddings").where(finite(F.col("embedding"))).select("vec_id", x.alias("x"))
+    return top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat 50-word passages of earlier documents, and a digest of the rest."""
+    return remove_repeats(_table(spark, data_dir, "documents"), as_text=False).withColumnRenamed("kept", "kept_sha256")
