@@ -16,7 +16,7 @@ from threadline.llm.mixing import mixed_documents
 from threadline.llm.near_dedup import drop_near_duplicates
 from threadline.llm.packing import pack
 from threadline.llm.queries import held_out, tokenizer_file
-from threadline.llm.secrets import redacted, secret_spans
+from threadline.llm.secrets import without_secrets
 from threadline.sources.tables import table_path
 from threadline.sources.workspace import materialize
 
@@ -38,7 +38,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    return _with_text(docs, redacted(F.col("text"), secret_spans(F.col("text"))))
+    return _with_text(docs, without_secrets(F.col("text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

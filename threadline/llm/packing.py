@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from threadline.llm.words import Words, slices
 
 #: Distinct words that a worker remembers before it starts over; bounds its memory.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
@@ -38,7 +38,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.begin, self.length = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.words, self.begin, self.length = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32)
         self.parts, self.total, self.ids = [], 0, np.empty(0, np.uint32)
 
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
@@ -89,7 +89,7 @@ def _encoder(path: str) -> WordEncoder:
 
 def _pack(name: str, longest: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             ids, totals = _encoder(SparkFiles.get(name)).encode(batch.column("text"), end)
             pieces = [binary_lengths(n, longest) for n in totals.tolist()]
             counts = np.array([len(x) for x in pieces])

@@ -79,6 +79,10 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _any_of(patterns: tuple[str, ...]) -> re.Pattern:
+    return re.compile("|".join(f"(?:{x})" for x in patterns) or r"(?!)")
+
+
 def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """All spans of ``text``: an array of ``kind``, ``start`` and ``end`` by start, then in the order of ``KINDS``.
 
@@ -87,7 +91,7 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     known forms are always reported.
     """
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    pattern = re.compile("|".join(f"(?:{x})" for x in allowed) or r"(?!)")
+    pattern = _any_of(allowed)
 
     @F.arrow_udf(T.ArrayType(span))
     def spans(column: pa.Array) -> pa.Array:
@@ -102,23 +106,24 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     return spans(text)
 
 
-def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every stretch covered by ``spans`` replaced by ``mark``; null stays null."""
-
-    @F.arrow_udf("string")
-    def redact(column: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, own in zip(column, found):
-            own = own.as_py()
-            if own:
-                value, parts, at = value.as_py(), [], 0
-                for x in own:
-                    if x["start"] >= at:
-                        parts += [value[at : x["start"]], mark]
-                    at = max(at, x["end"])
-                out.append("".join(parts) + value[at:])
-            else:
-                out.append(value.as_py())
-        return pa.array(out, pa.string())
-
-    return redact(text, spans)
+def without_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED, mark: str = "[secret]") -> Column:
+    """``text`` with every stretch that :func:`secret_spans` covers replaced by ``mark``; null stays null."""
+    pattern = _any_of(allowed)
+
+    @F.arrow_udf(T.StringType())
+    def redact(column: pa.Array) -> pa.Array:
+        return pa.array([blot(x.as_py(), pattern, mark) for x in column], pa.string())
+
+    return redact(text)
+
+
+def blot(text: str | None, allowed: re.Pattern, mark: str) -> str | None:
+    spans = find_spans(text or "", allowed)
+    if not spans:
+        return text
+    parts, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join(parts) + text[at:]

@@ -129,7 +129,7 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-(pooled + model.bias)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> ToxicityModel:
     """Train on at most ``per_class`` documents of each class, picked by a hash of their id.
 
     Args:

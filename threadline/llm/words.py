@@ -17,7 +17,7 @@ import pyarrow as pa
 #: Bytes hashed at a time; bounds the temporary arrays.
 SEGMENT = 1 << 20
 #: Text bytes handed out together by :func:`slices`.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
