@@ -3,9 +3,9 @@
 Each job reads the input tables it needs from ``data_dir`` (one Parquet
 dataset per table), chains the operators of :mod:`threadline.operators`, and
 returns the result DataFrame without collecting it.  Intermediate tables that
-several steps of one job reuse (cases, the retrieval corpus, the index) are
-built once per job; the model used by the classification jobs is trained once
-per session and data folder and kept as tables in the shared work folder.
+several steps of one job reuse are written once per job.  The retrieval index
+and the intent model are stored in the shared work folder and loaded by every
+later job on the same tables; changed tables get a new index and model.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline.functions.text import strip
 from threadline.operators import classifier as clf
 from threadline.operators import judge as jd
 from threadline.operators import labels as lb
@@ -25,8 +26,9 @@ from threadline.operators import splits as sp
 from threadline.operators import threads as th
 from threadline.operators.index import CorpusIndex, stop_words_of
 from threadline.operators.index import index_meta as build_index_meta
+from threadline.sources.stored import new_path, newest_path, table_state
 from threadline.sources.tables import Tables
-from threadline.sources.workspace import checkpoint_root, materialize, work_path
+from threadline.sources.workspace import checkpoint_root, materialize
 
 BRAND = th.DEFAULT_BRAND
 
@@ -62,6 +64,10 @@ def build_cases(spark: SparkSession, data_dir: str, brand: str = BRAND) -> DataF
     return th.build_cases(tables(spark, data_dir).tweets, brand)
 
 
+def response_times(spark: SparkSession, data_dir: str, target: float = 3600) -> DataFrame:
+    return th.response_times(tables(spark, data_dir).tweets, target)
+
+
 def unresolved_cases(
     spark: SparkSession, data_dir: str, brand: str = BRAND, handles: list[str] | None = None
 ) -> DataFrame:
@@ -186,11 +192,20 @@ def eval_sample(spark: SparkSession, data_dir: str, n: int | None = None) -> Dat
 # --------------------------------------------------------------------------- index and retrieval
 
 
-def corpus_index(spark: SparkSession, data_dir: str) -> CorpusIndex:
-    """The index of the retrieval corpus with its four tables written once, so every scoring pass reads them."""
+#: The tables that the index and the intent model are made from.
+LEARNED_FROM = ["tweets", "eval_cases", "human_scores", "intent_rules"]
+
+
+def corpus_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> CorpusIndex:
+    """The index in ``index_dir``, or the stored one of these tables, which is built first if there is none."""
     t = tables(spark, data_dir)
-    docs = materialize(corpus(spark, data_dir), "corpus")
-    return CorpusIndex(docs, stop_words_of(t.intent_rules)).materialize()
+    if index_dir is None:
+        state = table_state(spark, data_dir, LEARNED_FROM)
+        index_dir = newest_path(spark, "index", state, "corpus_stats")
+        if index_dir is None:
+            index_dir = new_path(spark, "index", state)
+            corpus_index_build(spark, data_dir, index_dir)
+    return CorpusIndex.load(spark, index_dir, stop_words_of(t.intent_rules))
 
 
 def index_doc_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,10 +264,11 @@ def cosine_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 
 def corpus_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the four index tables and return the one-row index description."""
+    """Write the index tables, to the store unless a folder is named, and return the one-row index description."""
     from threadline.plans.build import write_index
 
-    return write_index(spark, data_dir, output_dir)
+    checkpoint_root(spark)
+    return write_index(spark, data_dir, output_dir or new_path(spark, "index", table_state(spark, data_dir, LEARNED_FROM)))
 
 
 # --------------------------------------------------------------------------- replies and routing
@@ -298,31 +314,25 @@ def simple_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- classifier
 
 
-_MODELS: dict[tuple[int, str], str] = {}
-
-
-def trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Train the intent model once per session and data folder; return its table folder."""
-    key = (id(spark), data_dir)
-    if key not in _MODELS:
-        path = work_path(spark, "intent-model")
-        t = tables(spark, data_dir)
-        cases = materialize(th.build_cases(t.tweets), "training-cases")
-        weak = lb.weak_labels(cases, sp.held_out_ids(t.eval_cases, t.human_scores), t.intent_rules)
-        sample = lb.balanced_training_sample(weak)
-        clf.train(sample, cases, stop_words_of(t.intent_rules), path)
-        _MODELS[key] = path
-    return _MODELS[key]
-
-
-def train_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = trained_model_path(spark, data_dir)
-    return spark.read.parquet(f"{path}/meta")
+def train_intent_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the intent model on the current tables, write it to ``model_dir`` or the store, and describe it in one row."""
+    t = tables(spark, data_dir)
+    path = model_dir or new_path(spark, "intent-model", table_state(spark, data_dir, LEARNED_FROM + ["taxonomy"]))
+    cases = materialize(th.build_cases(t.tweets), "training-cases")
+    weak = lb.weak_labels(cases, sp.held_out_ids(t.eval_cases, t.human_scores), t.intent_rules)
+    return clf.train(lb.balanced_training_sample(weak), cases, stop_words_of(t.intent_rules), path)
 
 
-def intent_model(spark: SparkSession, data_dir: str) -> clf.IntentModel:
+def intent_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> clf.IntentModel:
+    """The model in ``model_dir``, or the stored one of these tables, which is trained first if there is none."""
     t = tables(spark, data_dir)
-    return clf.IntentModel(spark, trained_model_path(spark, data_dir), stop_words_of(t.intent_rules))
+    if model_dir is None:
+        state = table_state(spark, data_dir, LEARNED_FROM + ["taxonomy"])
+        model_dir = newest_path(spark, "intent-model", state, "meta")
+        if model_dir is None:
+            model_dir = new_path(spark, "intent-model", state)
+            train_intent_classifier(spark, data_dir, model_dir)
+    return clf.IntentModel(spark, model_dir, stop_words_of(t.intent_rules))
 
 
 def predict_intent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,13 +352,23 @@ def classifier_dev_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.per_class_metrics(pairs).select("label", "precision", "recall", "f1", "support")
 
 
-def process_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_agent(spark: SparkSession, data_dir: str, texts: DataFrame, index_dir: str | None, model_dir: str | None) -> DataFrame:
     from threadline.plans.agent import process
 
     t = tables(spark, data_dir)
-    return process(
-        lb.case_texts(t.eval_cases), corpus_index(spark, data_dir), intent_model(spark, data_dir), t.intent_rules, t.taxonomy
-    )
+    index, model = corpus_index(spark, data_dir, index_dir), intent_model(spark, data_dir, model_dir)
+    return process(texts, index, model, t.intent_rules, t.taxonomy)
+
+
+def process_cases(spark: SparkSession, data_dir: str, index_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """The agent over all evaluation cases, from the stored index and model."""
+    return _run_agent(spark, data_dir, lb.case_texts(tables(spark, data_dir).eval_cases), index_dir, model_dir)
+
+
+def backlog_triage(spark: SparkSession, data_dir: str, index_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Intent, draft reply and routing decision for every unanswered customer message, to work off the backlog."""
+    texts = materialize(unresolved_cases(spark, data_dir).select("case_id", "customer_text"), "backlog")
+    return _run_agent(spark, data_dir, texts, index_dir, model_dir).drop("system", "method")
 
 
 def dev_router_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +411,10 @@ def checkpoint_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.checkpoint_latest(tables(spark, data_dir).system_predictions)
 
 
+def run_latency(spark: SparkSession, data_dir: str, pause: float = 600) -> DataFrame:
+    return mt.run_latency(tables(spark, data_dir).system_predictions, pause)
+
+
 def resume_pending(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     t = tables(spark, data_dir)
     return mt.resume_pending(t.system_predictions, sp.eval_sample(t.eval_cases, n))
@@ -484,6 +508,33 @@ def judge_request_batches(spark: SparkSession, data_dir: str, batch_size: int =
     return rs.judge_request_batches(t.system_predictions, t.eval_cases, batch_size)
 
 
+def generate_request_batches(spark: SparkSession, data_dir: str, batch_size: int = 2) -> DataFrame:
+    """Requests for model replies to all golden cases, with their intents and best past cases."""
+    t = tables(spark, data_dir)
+    golden = t.eval_cases.where(F.col("split") == "golden").dropDuplicates(["case_id"]).select("case_id", "customer_text")
+    intents = predict_intent(spark, data_dir)
+    return rs.generate_request_batches(golden, intents, hybrid_topk(spark, data_dir), batch_size)
+
+
+def classify_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to classify the cases that the trained model is unsure about."""
+    t = tables(spark, data_dir)
+    unsure = predict_intent(spark, data_dir).where("fallback_triggered").select("case_id")
+    texts = lb.case_texts(t.eval_cases).join(unsure, "case_id", "left_semi").select("case_id", strip(F.col("customer_text")).alias("text"))
+    texts = materialize(texts, "unsure-cases")
+    return rs.classify_request_batches(texts, intent_model(spark, data_dir).probabilities(texts), t.taxonomy)
+
+
+def apply_model_replies(spark: SparkSession, data_dir: str, site: str = rp.DEFAULT_SITE) -> DataFrame:
+    """The final reply of every requested case: the model's where it is usable, else the offline draft."""
+    t = tables(spark, data_dir)
+    idx = corpus_index(spark, data_dir)
+    replies = rs.usable_replies(t.model_responses)
+    queries = _queries(spark, data_dir).join(replies.select("case_id"), "case_id", "left_semi")
+    hits = materialize(rt.hybrid_topk(queries, idx, 3), "hits")
+    return rp.with_model_replies(queries, hits, replies, idx.stop_words, site)
+
+
 def request_cache_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.request_cache_dedupe(tables(spark, data_dir).model_responses)
 

@@ -13,12 +13,13 @@ tables can be written once and read by any number of query jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.rules import RuleBook
 from threadline.functions.text import drop_words, long_word_tokens, with_bigrams, word_tokens
-from threadline.sources.workspace import materialize
 
 K1 = 1.5
 B = 0.75
@@ -120,7 +121,7 @@ def index_meta(
 
 
 class CorpusIndex:
-    """The index tables of one corpus, built lazily from the same inputs."""
+    """The index tables of one corpus, built lazily from the same inputs or loaded from a folder."""
 
     def __init__(self, corpus: DataFrame, stop_words: list[str], max_terms: int = DEFAULT_MAX_TERMS):
         self.corpus = corpus
@@ -128,6 +129,13 @@ class CorpusIndex:
         self.max_terms = max_terms
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, stop_words: list[str]) -> "CorpusIndex":
+        """The index whose tables lie in ``path``."""
+        index = cls(spark.read.parquet(os.path.join(path, "corpus")), stop_words)
+        index._cache = {name: spark.read.parquet(os.path.join(path, name)) for name in ["docs", "terms", "vocab", "postings"]}
+        return index
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
@@ -153,9 +161,3 @@ class CorpusIndex:
         """Use an already built (e.g. written) vocabulary table."""
         self._cache["vocab"] = vocab
         return self
-
-    def materialize(self) -> "CorpusIndex":
-        """Cut lineage: checkpoint every table once so later queries reuse them."""
-        for name in ["docs", "terms", "vocab", "postings"]:
-            self._cache[name] = materialize(getattr(self, name), "index-" + name)
-        return self

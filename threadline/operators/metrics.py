@@ -237,6 +237,35 @@ def provenance_counts(latest: DataFrame) -> DataFrame:
     )
 
 
+def run_latency(system_predictions: DataFrame, pause: float = 600) -> DataFrame:
+    """Running time and latency per case of each system, from the write times of its predictions.
+
+    A write took the time since the system's previous write.  After more than
+    ``pause`` seconds a new session began, and that write counts as untimed.
+    Positions join each write to the one before it, so a system with many
+    writes is not sorted in one task.
+    """
+    from threadline.functions.ordering import positions_within
+
+    writes = system_predictions.groupBy("system", "written_at").agg(F.count(F.lit(1)).alias("cases"))
+    numbered = positions_within(writes, "system", [F.col("written_at")])
+    before = numbered.select("system", (F.col("pos") + 1).alias("pos"), F.col("written_at").alias("previous"))
+    took = F.unix_micros("written_at") - F.unix_micros("previous")
+    timed = F.coalesce(F.col("took") <= F.lit(int(pause * 1_000_000)), F.lit(False))
+    totals = (
+        numbered.join(before, ["system", "pos"], "left")
+        .withColumn("took", took)
+        .groupBy("system")
+        .agg(
+            F.count(F.lit(1)).alias("writes"),
+            F.coalesce(F.sum(F.when(timed, F.col("cases"))), F.lit(0)).cast("long").alias("timed_cases"),
+            (F.coalesce(F.sum(F.when(timed, F.col("took"))), F.lit(0)) / 1_000_000).cast("double").alias("elapsed_seconds"),
+        )
+    )
+    per_case = F.when(F.col("timed_cases") > 0, F.col("elapsed_seconds") / F.col("timed_cases"))
+    return totals.withColumn("avg_latency_per_case_sec", per_case)
+
+
 def system_comparison(
     summary: DataFrame, routing: DataFrame, replies: DataFrame, judge: DataFrame, systems: list[str] = SYSTEMS
 ) -> DataFrame:

@@ -320,8 +320,8 @@ def assemble_cases(messages: DataFrame, replies: DataFrame, with_root_pos: bool
 
 
 def build_cases(tweets: DataFrame, brand: str = DEFAULT_BRAND, with_root_pos: bool = False) -> DataFrame:
-    """Resolved support cases of ``brand`` from the raw message table."""
-    messages = dedupe_messages(tweets)
+    """Resolved support cases of ``brand`` from the raw message table, which is read once."""
+    messages = materialize(dedupe_messages(tweets), "messages")
     roots = thread_roots(messages)
     replies = brand_replies_with_roots(messages, roots, brand)
     return assemble_cases(messages, replies, with_root_pos)
@@ -336,7 +336,7 @@ def unresolved_cases(
 ) -> DataFrame:
     """Customer root messages that mention the brand and got no brand reply anywhere in their thread."""
     handles = handles or [f"@{brand}"]
-    messages = messages if messages is not None else dedupe_messages(tweets)
+    messages = messages if messages is not None else materialize(dedupe_messages(tweets), "messages")
     roots = roots if roots is not None else thread_roots(messages)
     pattern = "(?iu)" + "|".join(literal_pattern(h) for h in handles)
     candidates = messages.where(
@@ -555,3 +555,27 @@ __all__ = [
     "thread_roots",
     "unresolved_cases",
 ]
+
+
+def response_times(tweets: DataFrame, target: float = 3600) -> DataFrame:
+    """Per brand the number of answered threads, the median wait for the first reply and the share within ``target`` seconds.
+
+    A thread counts for a brand that replied in it if a customer began it.
+    Replies and roots without a readable time, and negative waits, are left out.
+    """
+    messages = materialize(dedupe_messages(tweets.withColumn("text", F.lit(None).cast("string"))), "message-times")
+    sent = parse_created_at(F.col("created_at"))
+    replies = messages.where(~F.col("inbound") & F.col("in_response_to_tweet_id").isNotNull()).select(
+        F.col("author_id").alias("brand"), F.col("in_response_to_tweet_id").alias("parent"), sent.alias("replied")
+    )
+    starts = messages.where(F.col("inbound")).select(F.col("tweet_id").alias("root_id"), sent.alias("asked"))
+    parents = thread_roots(messages).select(F.col("tweet_id").alias("parent"), "root_id")
+    first = replies.join(parents, "parent", "inner").groupBy("brand", "root_id").agg(F.min("replied").alias("replied"))
+    waits = first.join(starts, "root_id", "inner").select(
+        "brand", ((F.unix_micros("replied") - F.unix_micros("asked")) / 1_000_000).alias("wait")
+    )
+    return waits.where(F.col("wait") >= 0).groupBy("brand").agg(
+        F.count(F.lit(1)).alias("answered"),
+        F.median("wait").alias("median_wait_sec"),
+        F.avg((F.col("wait") <= target).cast("double")).alias("within_target"),
+    )

@@ -96,7 +96,7 @@ def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     write_parquet(corpus, os.path.join(out, "corpus"))
     index = CorpusIndex(spark.read.parquet(os.path.join(out, "corpus")), stop_words_of(t.intent_rules))
     docs = index.corpus.join(index.docs.select("doc_pos", "doc_len", "avgdl"), "doc_pos", "inner")
-    write_parquet(docs.drop("avgdl"), os.path.join(out, "docs"))
+    write_parquet(docs, os.path.join(out, "docs"))
     write_parquet(index.vocab, os.path.join(out, "vocab"))
     vocab = spark.read.parquet(os.path.join(out, "vocab"))
     index = CorpusIndex(index.corpus, index.stop_words).with_vocab(vocab)
