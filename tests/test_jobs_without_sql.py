@@ -200,18 +200,18 @@ def _sorted_rows(df):
 
 
 def test_stream_case_assembly_equals_batch_cases(spark, sf001, streamed_dir):
-    assert _sorted_rows(jobs.stream_case_assembly(spark, streamed_dir)) == _sorted_rows(jobs.build_cases(spark, sf001))
+    assert _sorted_rows(jobs.stream_case_assembly(spark, streamed_dir, files_per_batch=1)) == _sorted_rows(jobs.build_cases(spark, sf001))
 
 
 def test_stream_brand_volume_equals_batch_volume(spark, sf001, streamed_dir):
     from threadline.streaming.jobs import hourly_brand_volume
 
     batch = hourly_brand_volume(Tables(spark, sf001).tweets)
-    assert _sorted_rows(jobs.stream_brand_volume(spark, streamed_dir)) == _sorted_rows(batch)
+    assert _sorted_rows(jobs.stream_brand_volume(spark, streamed_dir, files_per_batch=1)) == _sorted_rows(batch)
 
 
 def test_stream_triage_is_independent_of_batching(spark, sf001, streamed_dir):
-    assert _sorted_rows(jobs.stream_triage(spark, streamed_dir)) == _sorted_rows(jobs.stream_triage(spark, sf001))
+    assert _sorted_rows(jobs.stream_triage(spark, streamed_dir, files_per_batch=1)) == _sorted_rows(jobs.stream_triage(spark, sf001))
 
 
 # --------------------------------------------------------------------------- classifier
@@ -266,12 +266,10 @@ def test_stream_case_assembly_resumes_after_a_stop(spark, sf001, tmp_path):
     work = str(tmp_path / "work")
     for p in parts[:2]:
         shutil.copy(p, data / "tweets.parquet")
-    from threadline.streaming.jobs import stream_case_assembly
-
-    first = _sorted_rows(stream_case_assembly(spark, str(data), work_dir=work))
+    first = _sorted_rows(jobs.stream_case_assembly(spark, str(data), work_dir=work, files_per_batch=1))
     for p in parts[2:]:
         shutil.copy(p, data / "tweets.parquet")
-    resumed = _sorted_rows(stream_case_assembly(spark, str(data), work_dir=work))
+    resumed = _sorted_rows(jobs.stream_case_assembly(spark, str(data), work_dir=work, files_per_batch=1))
     assert resumed == _sorted_rows(jobs.build_cases(spark, sf001))
     assert first != resumed
 

@@ -94,14 +94,6 @@ def whitespace_words(c: Column | str) -> Column:
     return F.filter(F.split(col_of(c), WS_CLASS + "+"), lambda w: w != "")
 
 
-def contains_any(c: Column, needles: list[str]) -> Column:
-    """True when ``c`` contains any of the literal ``needles``."""
-    out = F.lit(False)
-    for n in needles:
-        out = out | c.contains(n)
-    return out
-
-
 _ESCAPE = re.compile(r"(\\\\)|\\([bdws])")
 
 

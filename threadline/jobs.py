@@ -10,6 +10,8 @@ later job on the same tables; changed tables get a new index and model.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ from threadline.operators import splits as sp
 from threadline.operators import threads as th
 from threadline.operators.index import CorpusIndex, stop_words_of
 from threadline.operators.index import index_meta as build_index_meta
+from threadline.sources.sinks import write_parquet
 from threadline.sources.stored import new_path, newest_path, table_state
 from threadline.sources.tables import Tables
-from threadline.sources.workspace import checkpoint_root, materialize
+from threadline.sources.workspace import checkpoint_root, materialize, work_path
 
 BRAND = th.DEFAULT_BRAND
 
@@ -41,9 +44,14 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
 # --------------------------------------------------------------------------- threading
 
 
-def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed, _ = th.ingest_messages(tables(spark, data_dir).tweets)
-    return typed
+def ingest_tweets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the typed messages, the rows set aside and the counts of both; return the typed messages."""
+    tweets = tables(spark, data_dir).tweets
+    out = output_dir or work_path(spark, "ingest")
+    typed, quarantine = th.ingest_messages(tweets)
+    for name, table in {"messages": typed, "quarantine": quarantine, "counts": th.ingest_counts(tweets)}.items():
+        write_parquet(table, os.path.join(out, name))
+    return spark.read.parquet(os.path.join(out, "messages"))
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,11 +282,18 @@ def corpus_index_build(spark: SparkSession, data_dir: str, output_dir: str | Non
 # --------------------------------------------------------------------------- replies and routing
 
 
-def draft_replies(spark: SparkSession, data_dir: str, site: str = rp.DEFAULT_SITE) -> DataFrame:
+def draft_replies(
+    spark: SparkSession,
+    data_dir: str,
+    site: str = rp.DEFAULT_SITE,
+    dm_reply: str = rp.DM_REPLY,
+    no_hit_reply: str = rp.NO_HIT_REPLY,
+) -> DataFrame:
     q = _queries(spark, data_dir)
     idx = corpus_index(spark, data_dir)
     hits = rt.hybrid_topk(q, idx, 3)
-    return rp.draft_replies(q, hits, idx.stop_words, site).select("case_id", "draft_reply", "groundedness", "generation_mode")
+    drafts = rp.draft_replies(q, hits, idx.stop_words, site, dm_reply, no_hit_reply)
+    return drafts.select("case_id", "draft_reply", "groundedness", "generation_mode")
 
 
 def groundedness_scores(spark: SparkSession, data_dir: str, site: str = rp.DEFAULT_SITE) -> DataFrame:
@@ -292,9 +307,9 @@ def _agent_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.latest_predictions(tables(spark, data_dir).system_predictions).where(F.col("system") == "agent")
 
 
-def route_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_cases(spark: SparkSession, data_dir: str, thresholds: ro.Thresholds = ro.Thresholds()) -> DataFrame:
     t = tables(spark, data_dir)
-    return ro.route_cases(_agent_latest(spark, data_dir), t.eval_cases, t.intent_rules, t.taxonomy)
+    return ro.route_cases(_agent_latest(spark, data_dir), t.eval_cases, t.intent_rules, t.taxonomy, thresholds)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +317,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.threshold_sweep(_agent_latest(spark, data_dir), t.eval_cases, t.intent_rules, t.taxonomy)
 
 
-def trivial_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ro.trivial_baseline(tables(spark, data_dir).eval_cases)
+def trivial_baseline(spark: SparkSession, data_dir: str, **texts: str) -> DataFrame:
+    """``texts`` may set ``majority_intent`` and ``fixed_reply``."""
+    return ro.trivial_baseline(tables(spark, data_dir).eval_cases, **texts)
 
 
 def simple_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,21 +573,30 @@ def evaluation_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 # --------------------------------------------------------------------------- streaming
 
 
-def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_triage(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Triage of all messages so far; a run with the ``work_dir`` of an earlier one goes on where that ended."""
     from threadline.streaming import jobs as sj
 
-    return sj.stream_triage(spark, data_dir)
+    return sj.stream_triage(spark, data_dir, work_dir, files_per_batch=files_per_batch)
 
 
-def stream_case_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_case_assembly(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Cases of all messages so far; a run with the ``work_dir`` of an earlier one goes on where that ended."""
     from threadline.streaming import jobs as sj
 
-    return sj.stream_case_assembly(spark, data_dir)
+    return sj.stream_case_assembly(spark, data_dir, work_dir, files_per_batch=files_per_batch)
 
 
-def stream_brand_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_brand_volume(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Hourly volume of all messages so far; a run with the ``work_dir`` of an earlier one goes on where that ended."""
     from threadline.streaming import jobs as sj
 
-    return sj.stream_brand_volume(spark, data_dir)
+    return sj.stream_brand_volume(spark, data_dir, work_dir, files_per_batch=files_per_batch)
 
 

@@ -2,7 +2,8 @@
 
 Scores are computed as ``query_terms JOIN postings ON term`` followed by a
 grouped sum per ``(query, document)``: work is proportional to the posting
-lists the queries touch, never to queries x documents.  Top-k selection is a
+lists the queries touch.  A word that is in every document makes that every
+pair of query and document.  Top-k selection is a
 ``row_number() <= k`` filter that Spark plans as a window group limit, so each
 task forwards at most k rows per query to the final shuffle.  Frequent terms
 make long posting lists; adaptive execution splits such skewed join
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from threadline.functions.text import is_blank, strip, word_tokens
 from threadline.operators.index import B, K1, CorpusIndex, term_weights, vector_terms
 from threadline.operators.labels import case_texts
-from threadline.sources.workspace import materialize, materialize_for_join
+from threadline.sources.workspace import materialize
 
 COSINE_WEIGHT = 0.65
 LEXICAL_WEIGHT = 0.35
@@ -95,7 +96,7 @@ def lexical_query_terms(queries: DataFrame, index: CorpusIndex) -> DataFrame:
 
 def bm25_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     """BM25 of every (query, document) pair with a positive score; repeated query words add again."""
-    q, _ = materialize_for_join(lexical_query_terms(queries, index), "query-words")
+    q = materialize(lexical_query_terms(queries, index), "query-words")
     return (
         bm25_postings(index)
         .join(q, "term", "inner")
@@ -113,7 +114,7 @@ def query_weights(queries: DataFrame, index: CorpusIndex) -> DataFrame:
 
 def cosine_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     """Cosine of every (query, document) pair sharing at least one vocabulary term."""
-    q, _ = materialize_for_join(query_weights(queries, index), "query-weights")
+    q = materialize(query_weights(queries, index), "query-weights")
     return (
         spread_postings(index.postings.select("term", "doc_pos", "w"))
         .join(q, "term", "inner")
@@ -123,24 +124,23 @@ def cosine_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     )
 
 
-def pair_scores(queries: DataFrame, index: CorpusIndex) -> tuple[DataFrame, int]:
+def pair_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     """Cosine and BM25 of every (query, document) pair sharing a term, in one join and one aggregation.
 
     The query side (cosine weight and counted occurrences per query term) is
-    written once; its row count decides whether it is broadcast.  Returns the
-    pair table and that count.
+    written once, so its size is known when Spark chooses the join.
     """
     cos = query_weights(queries, index).select("case_id", "term", "qw", F.lit(0).cast("long").alias("qn"))
     lex = lexical_query_terms(queries, index).select("case_id", "term", F.lit(0.0).alias("qw"), "qn")
     q_terms = cos.unionByName(lex).groupBy("case_id", "term").agg(F.sum("qw").alias("qw"), F.sum("qn").alias("qn"))
-    q, rows = materialize_for_join(q_terms, "query-terms")
+    q = materialize(q_terms, "query-terms")
     pairs = (
         scoring_postings(index)
         .join(q, "term", "inner")
         .groupBy("case_id", "doc_pos")
         .agg(F.sum(F.col("qw") * F.col("w")).alias("cosine"), F.sum(F.col("qn") * F.col("contrib")).alias("bm25"))
     )
-    return pairs, rows
+    return pairs
 
 
 def _fillers(index: CorpusIndex, k: int) -> list[int]:
@@ -174,12 +174,12 @@ def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFra
     doc positions, so the zero-score tail is never enumerated.
     """
     live = queries.where(~F.col("blank"))
-    pairs, _ = pair_scores(live, index)
+    pairs = pair_scores(live, index)
     # Two passes over the pair sums instead of writing every pair: the first
     # keeps one row per query (its largest BM25, the normaliser), the second
     # ranks; both stay partitioned by document, and only the per-task top-k
     # rows of the second pass are shuffled.
-    per_query, _ = materialize_for_join(pairs.groupBy("case_id").agg(F.max("bm25").alias("m")), "query-max")
+    per_query = materialize(pairs.groupBy("case_id").agg(F.max("bm25").alias("m")), "query-max")
     m = F.when(F.col("m") > 0, F.col("m")).otherwise(F.lit(1.0))
     scored = pairs.join(per_query, "case_id", "inner").select(
         "case_id", "doc_pos", "cosine", (COSINE_WEIGHT * F.col("cosine") + LEXICAL_WEIGHT * F.col("bm25") / m).alias("hybrid")

@@ -144,7 +144,7 @@ def _jump(state: DataFrame) -> DataFrame:
     return done.unionByName(moved)
 
 
-def _resolve(state: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, int]:
+def _resolve(state: DataFrame) -> tuple[DataFrame, int]:
     """Pointer-double until every node whose walk ends is resolved; return the state and what is left.
 
     After round r a node is resolved exactly when its depth is at most some
@@ -154,10 +154,8 @@ def _resolve(state: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, int]:
     nothing proves every node left reaches a cycle.
     """
     state, pending = _with_pending(state)
-    r = 0
-    while pending > 0 and r < max_rounds:
+    while pending > 0:
         state, left = _with_pending(_jump(state))
-        r += 1
         if left == pending:
             break
         pending = left

@@ -83,19 +83,3 @@ def materialize_observed(df: DataFrame, name: str, **metrics: Column) -> tuple[D
     path = work_path(spark, name)
     observed.write.parquet(path)
     return spark.read.parquet(path), dict(obs.get)
-
-
-# Tables up to this many rows (a few narrow columns) are shipped whole to every
-# task instead of being shuffled; larger ones take a shuffle join.
-BROADCAST_ROWS = 2_000_000
-
-
-def materialize_for_join(df: DataFrame, name: str, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Write ``df`` once, counting its rows in the same job; hint a broadcast only if the count is small.
-
-    Returns the (possibly broadcast-hinted) table and its row count, so a
-    caller can reuse the proven bound for related tables.
-    """
-    out, m = materialize_observed(df, name, rows=F.count(F.lit(1)))
-    rows = int(m["rows"] or 0)
-    return (F.broadcast(out) if rows <= max_rows else out), rows

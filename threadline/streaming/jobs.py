@@ -31,10 +31,12 @@ from threadline.sources.workspace import checkpoint_root, is_directory, work_pat
 BRAND = th.DEFAULT_BRAND
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The message table as a stream of new files (fixed schema, no inference)."""
+def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The message table as a stream of new files, all that are there in one batch unless a number is given."""
     path = table_path(data_dir, "tweets")
-    reader = spark.readStream.schema(TWEETS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TWEETS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_directory(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder for that file name.
@@ -91,11 +93,11 @@ def triage_batch(batch: DataFrame, rules: RuleBook, tax: Taxonomy, handle: str =
     )
 
 
-def stream_triage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_triage(spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     rules, tax = RuleBook(t.intent_rules), Taxonomy(t.taxonomy)
     store, ckpt = _paths(spark, "stream-triage", work_dir)
-    run_to_store(message_stream(spark, data_dir), lambda b: triage_batch(b, rules, tax), store, ckpt)
+    run_to_store(message_stream(spark, data_dir, files_per_batch), lambda b: triage_batch(b, rules, tax), store, ckpt)
     results = spark.read.parquet(store)
     cols = ["intent", "confidence", "angry", "decision", "rule_triggered"]
     # Upsert by message id: the copy latest in file order wins.
@@ -106,9 +108,9 @@ def stream_triage(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     )
 
 
-def _message_store(spark: SparkSession, data_dir: str, name: str, work_dir: str | None) -> DataFrame:
+def _message_store(spark: SparkSession, data_dir: str, name: str, work_dir: str | None, files_per_batch: int | None) -> DataFrame:
     store, ckpt = _paths(spark, name, work_dir)
-    run_to_store(message_stream(spark, data_dir), lambda b: b, store, ckpt)
+    run_to_store(message_stream(spark, data_dir, files_per_batch), lambda b: b, store, ckpt)
     return spark.read.schema(TWEETS).parquet(store)
 
 
@@ -146,7 +148,9 @@ def current_cases(spark: SparkSession, cases_path: str, keep_deleted: bool = Fal
     return latest if keep_deleted else latest.where(~F.col("deleted")).drop("deleted")
 
 
-def stream_case_assembly(spark: SparkSession, data_dir: str, work_dir: str | None = None, brand: str = BRAND) -> DataFrame:
+def stream_case_assembly(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, brand: str = BRAND, files_per_batch: int | None = None
+) -> DataFrame:
     """Resolved cases kept up to date as messages stream in, late and repeated messages included.
 
     Thread state across batches is the message store: every batch is
@@ -166,7 +170,7 @@ def stream_case_assembly(spark: SparkSession, data_dir: str, work_dir: str | Non
         merge_changed_cases(spark, messages, cases_path, batch_id, brand)
 
     query = (
-        message_stream(spark, data_dir).writeStream.foreachBatch(handle)
+        message_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(handle)
         .option("checkpointLocation", ckpt)
         .trigger(availableNow=True)
         .start()
@@ -197,6 +201,8 @@ def hourly_brand_volume(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_brand_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    messages = _message_store(spark, data_dir, "stream-volume", work_dir)
+def stream_brand_volume(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    messages = _message_store(spark, data_dir, "stream-volume", work_dir, files_per_batch)
     return hourly_brand_volume(messages)
