@@ -11,6 +11,7 @@ wrote, and the next run resumes from there.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,10 @@ def run_evaluation(
     n: int | None = None,
     max_chunks: int | None = None,
 ) -> DataFrame:
-    """Resume the checkpoint, predict the pending pairs, write predictions and metrics; return metrics."""
+    """Resume the checkpoint, predict the pending pairs, write predictions and metrics; return metrics.
+
+    Every run writes its own folder below ``reports``, so a resumed run keeps the reports before it.
+    """
     checkpoint_root(spark)
     out = output_dir or work_path(spark, "evaluation")
     ckpt = os.path.join(out, "predictions")
@@ -128,10 +132,11 @@ def run_evaluation(
         mt.golden_cases(t.eval_cases), "case_id", "inner"
     )
     metrics = metrics_table(pairs)
-    write_parquet(metrics, os.path.join(out, "metrics"))
-    metrics = spark.read.parquet(os.path.join(out, "metrics"))
+    reports = os.path.join(out, "reports", uuid.uuid4().hex)
+    write_parquet(metrics, os.path.join(reports, "metrics"))
+    metrics = spark.read.parquet(os.path.join(reports, "metrics"))
     comparison = mt.system_comparison(
         mt.classification_summary(pairs), mt.routing_cost(pairs), mt.reply_distribution(pairs), mt.judge_means(pairs)
     )
-    write_parquet(comparison, os.path.join(out, "comparison"))
+    write_parquet(comparison, os.path.join(reports, "comparison"))
     return metrics
