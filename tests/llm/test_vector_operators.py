@@ -48,6 +48,13 @@ def test_top_k_equals_all_scores(spark, vectors):
     assert top_k(table.where("vec_id < 0"), F.lit(True), 5).count() == 0
 
 
+def test_top_k_is_full_for_a_query_whose_row_repeats(spark):
+    rows = [(0, [100, 0])] * 25 + [(i, [i, 1]) for i in range(1, 61)]
+    table = spark.createDataFrame(rows, "vec_id long, x array<long>").coalesce(1)
+    got = sorted(tuple(r) for r in top_k(table, F.col("vec_id") == 0, 20).collect())
+    assert got == [(0, rank, 61 - rank, 100 * (61 - rank)) for rank in range(1, 21)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(200, 200), (301, 300), (None, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

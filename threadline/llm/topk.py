@@ -52,9 +52,9 @@ class Searcher:
             reach = (self.norms[:, None] * left[None, :]).astype(kind) * kind(1.00001) + kind(slack)
             if lower != SEGMENTS[-1] and not np.isfinite(self.least).all():
                 continue  # without k scores for each query there is nothing to prove against
-            if not np.isfinite(self.least).all() and len(ids) > self.k:  # own row may be among them, hence one more
-                sure = np.partition(scores - reach, len(ids) - self.k - 1, axis=1)[:, len(ids) - self.k - 1]
-                self.least = np.maximum(self.least, sure)
+            if not np.isfinite(self.least).all() and len(ids) >= self.k:
+                sure = np.where(self.ids[:, None] == ids[None, :], -np.inf, scores - reach)  # rows with the query's id are no candidates
+                self.least = np.maximum(self.least, np.partition(sure, len(ids) - self.k, axis=1)[:, len(ids) - self.k])
             possible = scores + reach >= self.least[:, None]
             if lower == SEGMENTS[-1] or np.count_nonzero(possible) < possible.size // 256:
                 break
