@@ -193,12 +193,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each class of :func:`near_duplicates`, the one with the smallest id.
+    """``docs`` with one document of each class of near-duplicate texts, the one with the smallest id.
 
-    Rows that repeat a doc_id become one, that with the smallest text.  Rows without doc_id all stay.
+    Texts are compared as in :func:`near_duplicates`, but every text stands for itself: different texts under
+    one doc_id all stay.  Of near-duplicates under the smallest id, the smallest text stays.  Rows
+    that repeat both doc_id and text become one.  Rows without doc_id all stay.
     """
-    kept = near_duplicates(docs, width, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("__kept")).distinct()
+    id_, key = F.col("doc_id").cast("long"), F.xxhash64(F.col("doc_id").cast("long"), "text")
+    known = docs.where("doc_id is not null")
+    classes = near_duplicates(known.select(key.alias("doc_id"), "text"), width, percent)
+    classes = classes.select(F.col("doc_id").alias("__key"), F.col("component_id").alias("__class")).distinct()
+    members = materialize(known.select(key.alias("__key"), id_.alias("__id")).distinct().join(classes, "__key"), "members")
+    kept = members.join(members.groupBy("__class").agg(F.min("__id").alias("__id")), ["__class", "__id"])
     row, text = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.struct("text").alias("text")
-    found = docs.select(F.col("doc_id").cast("long").alias("__id"), row, text).join(kept, F.col("__id") == F.col("__kept"))
-    single = found.groupBy("__id").agg(F.min_by("row", "text").alias("row")).select("row.*")
+    found = known.select(key.alias("__key"), id_.alias("__id"), row, text).join(kept, ["__key", "__id"])
+    single = found.groupBy("__class").agg(F.min_by("row", "text").alias("row")).select("row.*")
     return single.union(docs.where("doc_id is null"))
