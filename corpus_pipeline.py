@@ -42,8 +42,9 @@ def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights; one row per time taken."""
-    return _with_text(mixed_documents(docs).select(docs.columns), F.col("text"))
+    """Repeat or leave out documents until the sources have their target weights; one row per time taken, shuffled."""
+    mixed = mixed_documents(docs).repartition("shard").sortWithinPartitions("shard", "place")
+    return _with_text(mixed.select(docs.columns), F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
