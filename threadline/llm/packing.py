@@ -1,10 +1,11 @@
 """Pack token sequences by power-of-two decomposition.
 
 A document of ``n`` tokens is cut into pieces whose lengths are powers of two:
-as many of the largest as fit, then the binary digits of the rest.  Pieces of
-equal length form a bucket, and batches are drawn from one bucket at a time, so
-each piece is a training sequence of its own: no sequence crosses documents and
-nothing is padded.
+as many of the largest as fit, then the binary digits of the rest.  Each piece is
+a training sequence of its own: no sequence crosses documents and nothing is
+padded.  Pieces of equal length form a bucket.  Every partition holds its share of
+each bucket in one run, so batches can be drawn from one bucket at a time, and a
+frequent length never gathers in one task.
 
 The tokenizer splits at white space and treats each word alone, so a
 worker encodes every distinct word once and looks the others up.
@@ -116,13 +117,14 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 4096, end: int = 2) ->
     Returns:
         One row per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
         ``doc_tokens`` (ids of the document, ``end`` included), ``ids`` (little-endian 32-bit),
-        ``sequence_id`` and ``offset`` (always 0).  To train on equal lengths, write it
-        partitioned by ``length``.  Null and empty texts give the single id ``end``; repeated
-        rows and null ids are packed like any other.
+        ``sequence_id`` and ``offset`` (always 0).  Within a partition, rows and ``sequence_id`` go
+        from bucket to bucket, shortest first, and in a bucket keep the order of ``docs``.  Null and
+        empty texts give the single id ``end``; repeated rows and null ids are packed like any other.
     """
     spark = docs.sparkSession
     spark.sparkContext.addFile(tokenizer)
     run = _pack(os.path.basename(tokenizer), longest, end)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = rows.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = pieces.withColumn("place", F.monotonically_increasing_id()).sortWithinPartitions("length", "place").drop("place")
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
