@@ -29,10 +29,12 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 WINDOW = 20
 #: Bits per character from which a window of the class counts as random.
 LIMITS = {"hex": 3.0, "mixed": 3.5, "letters": 3.7}
-#: Whole candidates that are never secrets: numbers, paths of words, and random-looking but public identifiers.
+#: A segment of a path, link or hyphenated name: a number, or one word with digits before or after it.
+_SEGMENT = r"(?:[0-9]{1,8}|[0-9]{0,3}(?:[A-Z]?[a-z]{1,19}|[A-Z]{1,19})[0-9]{0,4})"
+#: Whole candidates that are never secrets: numbers, paths of plain segments, and random-looking but public identifiers.
 ALLOWED = (
     r"[0-9_+/-]+",
-    r"[A-Za-z]+([/_-][A-Za-z]+)+",
+    rf"[/_+-]*(?:{_SEGMENT}[/_+-]+)+{_SEGMENT}?",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"ABCDEFGHIJKLMNOPQRSTUVWXYZ.*",
 )
@@ -52,13 +54,13 @@ def highest_entropy(run: str, enough: float = np.inf) -> float:
     counts: dict[str, int] = {}
     total, lowest = 0.0, np.inf  # total: sum of n * log2(n) over the counts of the window
     for i, new in enumerate(run):
-        n = counts.get(new, 0)
-        total += _STEP[n]
-        counts[new] = n + 1
         if i >= WINDOW:
             old = run[i - WINDOW]
             counts[old] -= 1
             total -= _STEP[counts[old]]
+        n = counts.get(new, 0)
+        total += _STEP[n]
+        counts[new] = n + 1
         if i >= WINDOW - 1 and total < lowest:
             lowest = total
             if np.log2(WINDOW) - lowest / WINDOW >= enough:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from threadline.llm.words import slices, text_buffer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the look-ahead of ``SPLIT``, whose stack grows with it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=1)
@@ -37,6 +40,17 @@ def encoder(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def tokens(encoding, text: str) -> list[int]:
+    """Token ids of a text, also where it holds very long white space."""
+    out, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # The last character before a word belongs to what follows, as in SPLIT.
+        end = space.end() - (space.end() < len(text))
+        out += encoding.encode_ordinary(text[at : space.start()]) + encoding._encode_single_piece(text[space.start() : end])
+        at = end
+    return out + encoding.encode_ordinary(text[at:])
+
+
 def attribute(lengths: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Tokens per section, for the byte lengths of all tokens and the ``sections + 1`` borders of the sections."""
     ends = np.cumsum(lengths)
@@ -60,11 +74,11 @@ def _count(name: str):
                 own = data[at:end]
                 borders = np.append(np.flatnonzero(own == 10) + 1, len(own))
                 borders = np.unique(np.insert(borders, 0, 0)) if len(own) else np.array([0, 0])
-                tokens = encoding.encode_ordinary(own.tobytes().decode())
-                counts = attribute(lengths[tokens], borders) if tokens else np.zeros(1, np.int64)
+                found = tokens(encoding, own.tobytes().decode())
+                counts = attribute(lengths[found], borders) if found else np.zeros(1, np.int64)
                 letters = np.concatenate([[0], np.cumsum((own & 0xC0) != 0x80)])[borders]
                 docs.append(np.full(len(counts), i))
-                rows.append(np.stack([np.arange(len(counts)), letters[:-1], letters[1:], counts, np.full(len(counts), len(tokens))]))
+                rows.append(np.stack([np.arange(len(counts)), letters[:-1], letters[1:], counts, np.full(len(counts), len(found))]))
             columns = [batch.column("doc_id").take(pa.array(np.concatenate(docs))), *map(pa.array, np.concatenate(rows, axis=1))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "section", "start", "end", "tokens", "doc_tokens"])
 
