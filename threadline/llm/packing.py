@@ -32,6 +32,8 @@ REMEMBERED = 1_000_000
 class WordEncoder:
     """Token ids of texts for a tokenizer that never joins characters across white space."""
 
+    units = Words
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -58,7 +60,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end``, in one array, and the number of ids of each text."""
-        words = Words(column)
+        words = self.units(column)
         hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.words) + len(hashes) > REMEMBERED:
             self._forget()

@@ -16,6 +16,7 @@ from threadline.llm import quality, toxicity
 from threadline.llm.mixing import mix
 from threadline.llm.near_dedup import near_duplicates
 from threadline.llm.packing import pack
+from threadline.llm.pattern_packing import pack_by_patterns
 from threadline.llm.secrets import secret_spans
 from threadline.llm.substring_dedup import remove_repeats
 from threadline.llm.token_counts import section_token_counts
@@ -106,3 +107,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat 50-word passages of earlier documents, and a digest of the rest."""
     return remove_repeats(_table(spark, data_dir, "documents"), as_text=False).withColumnRenamed("kept", "kept_sha256")
+
+
+def fully_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of at most 2048 tokens as possible, each piece with a checksum of its ids."""
+    pieces = pack_by_patterns(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
