@@ -18,9 +18,9 @@ from threadline.llm.words import mix, seeds, text_buffer
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-#: First bytes of the white space characters outside ASCII, among others.
+#: First bytes of the white space characters outside ASCII, among others, and of special tokens such as ``<|end|>``.
 _WIDE = np.zeros(256, dtype=bool)
-_WIDE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_WIDE[[0xC2, 0xE1, 0xE2, 0xE3, 0x3C]] = True
 #: Last bytes of those characters, among others.
 _WIDE_END = np.zeros(256, dtype=bool)
 _WIDE_END[[0x80, 0x81, 0x82, 0x83, 0x84, 0x85, 0x86, 0x87, 0x88, 0x89, 0x8A, 0xA0, 0xA8, 0xA9, 0xAF, 0x9F]] = True
@@ -37,7 +37,8 @@ class SpacedWords:
     """Pieces of a list of texts, which together are the texts: ``hashes`` and byte spans ``starts``/``ends``.
 
     Text ``i`` has the pieces ``first[i]:first[i + 1]``.  White space that touches a character which may
-    be white space outside ASCII is not cut, so that the tokenizer sees all of it at once.
+    be white space outside ASCII, or that stands before a special token, is not cut, so that the tokenizer
+    sees all of it at once.
     """
 
     def __init__(self, column: pa.Array):
