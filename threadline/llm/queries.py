@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.llm import quality, toxicity
+from threadline.llm.filter_audit import audit_document_filters
+from threadline.llm.importance_resampling import resample
 from threadline.llm.mixing import mix
 from threadline.llm.near_dedup import near_duplicates
 from threadline.llm.packing import pack
@@ -113,3 +115,13 @@ def fully_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of at most 2048 tokens as possible, each piece with a checksum of its ids."""
     pieces = pack_by_patterns(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, in every order of the filters."""
+    return audit_document_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that looks most like the benchmark texts, by importance resampling."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
