@@ -1,13 +1,13 @@
 """Retrieval index as plain tables: document lengths, term statistics, vocabulary and TF-IDF postings.
 
-The index is four relational tables instead of an in-memory bundle:
+The index is relational tables instead of an in-memory bundle:
 
 * ``docs``      -- ``doc_pos, case_id, text, reply, doc_len``
 * ``terms``     -- every corpus token with ``df`` and the lexical-ranking idf
 * ``vocab``     -- the capped vector-space vocabulary (words and word pairs)
 * ``postings``  -- ``doc_pos, term, tf, w`` unit-length TF-IDF weights
 
-so retrieval is an equi-join on ``term`` followed by a grouped sum, and the
+For searching, ``vectors`` holds the postings of each document in one row.  All
 tables can be written once and read by any number of query jobs.
 """
 
@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from threadline.functions.rules import RuleBook
 from threadline.functions.text import drop_words, long_word_tokens, with_bigrams, word_tokens
+from threadline.operators import search
 
 K1 = 1.5
 B = 0.75
 DEFAULT_MAX_TERMS = 8000
+#: The written tables besides the corpus, each made from the ones before it.
+TABLES = ("docs", "vocab", "terms", "postings", "vectors")
 
 
 def vector_terms(text: Column, stop_words: list[str]) -> Column:
@@ -43,6 +46,11 @@ def doc_stats(corpus: DataFrame) -> DataFrame:
     return lengths.crossJoin(F.broadcast(mean)).select("doc_pos", "case_id", "doc_len", "avgdl")
 
 
+def length_factor(doc_len: Column, avgdl: Column) -> Column:
+    """What a word's idf is multiplied with in a document of this length, for binary term frequency."""
+    return F.lit(K1 + 1.0) / (1.0 + K1 * ((1.0 - B) + B * doc_len / avgdl) + 1e-9)
+
+
 def term_statistics(corpus: DataFrame) -> DataFrame:
     """Document frequency and BM25 idf of every distinct corpus token."""
     n_docs = corpus.agg(F.count(F.lit(1)).alias("n"))
@@ -130,10 +138,10 @@ class CorpusIndex:
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, stop_words: list[str]) -> "CorpusIndex":
-        """The index whose tables lie in ``path``."""
+    def load(cls, spark: SparkSession, path: str, stop_words: list[str], names: tuple[str, ...] = TABLES) -> "CorpusIndex":
+        """The index whose tables lie in ``path``; those not in ``names`` are made when needed."""
         index = cls(spark.read.parquet(os.path.join(path, "corpus")), stop_words)
-        index._cache = {name: spark.read.parquet(os.path.join(path, name)) for name in ["docs", "terms", "vocab", "postings"]}
+        index._cache = {name: spark.read.parquet(os.path.join(path, name)) for name in names}
         return index
 
     def _get(self, name: str, build) -> DataFrame:
@@ -157,6 +165,15 @@ class CorpusIndex:
     def postings(self) -> DataFrame:
         return self._get("postings", lambda: tfidf_postings(self.corpus, self.vocab, self.stop_words))
 
+    @property
+    def lexicon(self) -> DataFrame:
+        return self._get("lexicon", lambda: search.lexicon(self.vocab, self.terms))
+
+    @property
+    def vectors(self) -> DataFrame:
+        norm = length_factor(F.col("doc_len"), F.col("avgdl")).alias("norm")
+        return self._get("vectors", lambda: search.document_vectors(self.postings, self.docs.select("doc_pos", "case_id", norm), self.lexicon))
+
     def with_vocab(self, vocab: DataFrame) -> "CorpusIndex":
         """Use an already built (e.g. written) vocabulary table."""
         self._cache["vocab"] = vocab

@@ -1,13 +1,11 @@
 """Lexical (BM25), vector-space (cosine) and hybrid retrieval of past cases for many queries at once.
 
-Scores are computed as ``query_terms JOIN postings ON term`` followed by a
-grouped sum per ``(query, document)``: work is proportional to the posting
-lists the queries touch.  A word that is in every document makes that every
-pair of query and document.  Top-k selection is a
-``row_number() <= k`` filter that Spark plans as a window group limit, so each
-task forwards at most k rows per query to the final shuffle.  Frequent terms
-make long posting lists; adaptive execution splits such skewed join
-partitions at run time.
+``bm25_scores`` and ``cosine_scores`` list the scores of all pairs that share a
+term: ``query_terms JOIN postings ON term`` and a grouped sum per query and
+document.  A word that is in every document makes that every pair.  The top-k
+functions give the best of the same scores without listing them; they use
+:mod:`threadline.operators.search`, which opens only the posting blocks that can
+matter.
 """
 
 from __future__ import annotations
@@ -16,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.text import is_blank, strip, word_tokens
-from threadline.operators.index import B, K1, CorpusIndex, term_weights, vector_terms
+from threadline.operators.index import CorpusIndex, length_factor, term_weights, vector_terms
 from threadline.operators.labels import case_texts
+from threadline.operators.search import Search
 from threadline.sources.workspace import materialize
 
 COSINE_WEIGHT = 0.65
@@ -43,10 +42,7 @@ def unigram_idf(index: CorpusIndex) -> DataFrame:
 
 
 def _doc_norms(index: CorpusIndex) -> DataFrame:
-    return index.docs.select(
-        "doc_pos",
-        (F.lit(K1 + 1.0) / (1.0 + K1 * ((1.0 - B) + B * F.col("doc_len") / F.col("avgdl")) + 1e-9)).alias("dnorm"),
-    )
+    return index.docs.select("doc_pos", length_factor(F.col("doc_len"), F.col("avgdl")).alias("dnorm"))
 
 
 def spread_postings(postings: DataFrame) -> DataFrame:
@@ -72,17 +68,6 @@ def bm25_postings(index: CorpusIndex) -> DataFrame:
     )
 
 
-def scoring_postings(index: CorpusIndex) -> DataFrame:
-    """Every posting with its cosine weight ``w`` and its BM25 contribution (0 for word pairs)."""
-    idf = unigram_idf(index)
-    return (
-        spread_postings(index.postings.select("doc_pos", "term", "w"))
-        .join(F.broadcast(idf), "term", "left")
-        .join(_doc_norms(index), "doc_pos", "inner")
-        .select("term", "doc_pos", "w", F.coalesce(F.col("bm25_idf") * F.col("dnorm"), F.lit(0.0)).alias("contrib"))
-    )
-
-
 def lexical_query_terms(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     """``case_id, term, qn``: occurrences of each counted query word (single-word vocabulary terms)."""
     unigrams = index.vocab.where(~F.col("term").contains(" ")).select("term")
@@ -124,33 +109,23 @@ def cosine_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
     )
 
 
-def pair_scores(queries: DataFrame, index: CorpusIndex) -> DataFrame:
-    """Cosine and BM25 of every (query, document) pair sharing a term, in one join and one aggregation.
-
-    The query side (cosine weight and counted occurrences per query term) is
-    written once, so its size is known when Spark chooses the join.
-    """
+def searched(queries: DataFrame, index: CorpusIndex, skip_own: bool = False) -> Search:
+    """A search for ``queries``; ``skip_own`` leaves out the document whose case is the query itself."""
     cos = query_weights(queries, index).select("case_id", "term", "qw", F.lit(0).cast("long").alias("qn"))
     lex = lexical_query_terms(queries, index).select("case_id", "term", F.lit(0.0).alias("qw"), "qn")
-    q_terms = cos.unionByName(lex).groupBy("case_id", "term").agg(F.sum("qw").alias("qw"), F.sum("qn").alias("qn"))
-    q = materialize(q_terms, "query-terms")
-    pairs = (
-        scoring_postings(index)
-        .join(q, "term", "inner")
-        .groupBy("case_id", "doc_pos")
-        .agg(F.sum(F.col("qw") * F.col("w")).alias("cosine"), F.sum(F.col("qn") * F.col("contrib")).alias("bm25"))
-    )
-    return pairs
+    terms = cos.unionByName(lex).groupBy("case_id", "term").agg(F.sum("qw").alias("qw"), F.sum("qn").alias("qn"))
+    terms = terms.join(F.broadcast(index.lexicon), "term").select("case_id", "t", "qw", (F.col("qn") * F.col("bm25_idf")).alias("lex"))
+    return Search(terms, index.vectors, skip_own)
 
 
 def _fillers(index: CorpusIndex, k: int) -> list[int]:
-    """The ``2k - 1`` largest doc positions.
+    """The ``2k`` largest doc positions.
 
     With ties ordered by doc_pos descending, a query with p < k scored
     documents takes its k - p zero-score documents from these: at most p of
     them are scored, so at least k are not.  The list is bounded by k.
     """
-    rows = index.docs.select("doc_pos").orderBy(F.desc("doc_pos")).limit(max(0, 2 * k - 1)).collect()
+    rows = index.docs.select("doc_pos").orderBy(F.desc("doc_pos")).limit(2 * k).collect()
     return [int(r["doc_pos"]) for r in rows]
 
 
@@ -166,25 +141,28 @@ def _rank(df: DataFrame, k: int, score: str) -> DataFrame:
     return keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).drop("__key")
 
 
-def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
+def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3, skip_own: bool = False) -> DataFrame:
     """Top-k (case_id, rank, doc_pos, hybrid, cosine) by hybrid score, ties by doc_pos descending.
 
     Documents sharing no term with a query score 0; they fill the ranks a
-    query's scored documents leave free, taken from the ``2k - 1`` largest
-    doc positions, so the zero-score tail is never enumerated.
+    query's scored documents leave free, taken from the largest doc positions,
+    so the zero-score tail is never enumerated.
     """
     live = queries.where(~F.col("blank"))
-    pairs = pair_scores(live, index)
-    # Two passes over the pair sums instead of writing every pair: the first
-    # keeps one row per query (its largest BM25, the normaliser), the second
-    # ranks; both stay partitioned by document, and only the per-task top-k
-    # rows of the second pass are shuffled.
-    per_query = materialize(pairs.groupBy("case_id").agg(F.max("bm25").alias("m")), "query-max")
-    m = F.when(F.col("m") > 0, F.col("m")).otherwise(F.lit(1.0))
-    scored = pairs.join(per_query, "case_id", "inner").select(
-        "case_id", "doc_pos", "cosine", (COSINE_WEIGHT * F.col("cosine") + LEXICAL_WEIGHT * F.col("bm25") / m).alias("hybrid")
-    )
-    top = materialize(_rank(scored, k, "hybrid").drop("rank"), "top-hits")
+    search = searched(live, index, skip_own)
+    # The largest BM25 of each query scales the lexical part, so it is searched first.  The documents
+    # found on the way say which hybrid score is reached at least.
+    words = search.best(k, 0.0, 1.0)
+    largest = F.max("bm25").over(Window.partitionBy("case_id"))
+    words = words.withColumn("share", LEXICAL_WEIGHT / F.when(largest > 0, largest).otherwise(F.lit(1.0)))
+    hybrid = COSINE_WEIGHT * F.col("cosine") + F.col("share") * F.col("bm25")
+    rank = F.row_number().over(Window.partitionBy("case_id").orderBy(F.col("hybrid").desc()))
+    kth = F.max(F.when(F.col("rank") == k, F.col("hybrid")))
+    known = words.select("case_id", "share", hybrid.alias("hybrid")).withColumn("rank", rank).groupBy("case_id").agg(F.first("share").alias("share"), kth.alias("least"))
+    about = search.queries.select("case_id").join(known, "case_id", "left")
+    about = materialize(about.select("case_id", F.coalesce("share", F.lit(LEXICAL_WEIGHT)).alias("share"), F.coalesce("least", F.lit(0.0)).alias("known")), "query-max")
+    found = search.best(k, COSINE_WEIGHT, F.col("share"), about.withColumnRenamed("known", "least")).join(about, "case_id")
+    top = materialize(_rank(found.select("case_id", "doc_pos", "cosine", hybrid.alias("hybrid")), k, "hybrid").drop("rank"), "top-hits")
     fill = _fillers(index, k)
     if fill:
         zeros = live.select(
@@ -193,14 +171,17 @@ def hybrid_ranked(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFra
             F.lit(0.0).alias("cosine"),
             F.lit(0.0).alias("hybrid"),
         ).join(top.select("case_id", "doc_pos"), ["case_id", "doc_pos"], "left_anti")
+        if skip_own:
+            own = index.corpus.select("case_id", "doc_pos")
+            zeros = zeros.join(own, ["case_id", "doc_pos"], "left_anti")
         top = _rank(top.unionByName(zeros), k, "hybrid")
     else:
         top = _rank(top, k, "hybrid")
     return top.select("case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", "hybrid", "cosine")
 
 
-def hybrid_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
-    hits = hybrid_ranked(queries, index, k)
+def hybrid_topk(queries: DataFrame, index: CorpusIndex, k: int = 3, skip_own: bool = False) -> DataFrame:
+    hits = hybrid_ranked(queries, index, k, skip_own)
     docs = index.corpus.select("doc_pos", F.col("case_id").alias("hit_case_id"), F.col("text").alias("hit_text"), F.col("reply").alias("hit_reply"))
     return hits.join(docs, "doc_pos", "inner").select(
         "case_id",
@@ -230,14 +211,15 @@ def retrieval_summary(
     )
 
 
+def _best(queries: DataFrame, index: CorpusIndex, k: int, score: str, shares: tuple[float, float]) -> DataFrame:
+    """Top-k (case_id, rank, doc_pos, score) by one score alone, ties by doc_pos descending; documents that score 0 have no rows."""
+    search = searched(queries.where(~F.col("blank")), index)
+    return _rank(search.best(k, *shares), k, score).select("case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round(score, 6).alias(score))
+
+
 def bm25_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
-    return _rank(bm25_scores(queries.where(~F.col("blank")), index), k, "bm25").select(
-        "case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round("bm25", 6).alias("bm25")
-    )
+    return _best(queries, index, k, "bm25", (0.0, 1.0))
 
 
 def cosine_topk(queries: DataFrame, index: CorpusIndex, k: int = 3) -> DataFrame:
-    """Top-k documents per query by cosine alone, ties by doc_pos descending; queries with no shared term have no rows."""
-    return _rank(cosine_scores(queries.where(~F.col("blank")), index), k, "cosine").select(
-        "case_id", F.col("rank").cast("int").alias("rank"), "doc_pos", F.round("cosine", 6).alias("cosine")
-    )
+    return _best(queries, index, k, "cosine", (1.0, 0.0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadline.operators import splits as sp
 from threadline.operators import threads as th
-from threadline.operators.index import CorpusIndex, index_meta, stop_words_of
+from threadline.operators.index import TABLES, CorpusIndex, index_meta, stop_words_of
 from threadline.sources.sinks import write_json, write_parquet
 from threadline.sources.tables import Tables
 from threadline.sources.workspace import checkpoint_root, work_path
@@ -94,16 +94,10 @@ def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     cases = th.build_cases(t.tweets, with_root_pos=True)
     corpus = sp.retrieval_corpus(cases, t.eval_cases, t.human_scores)
     write_parquet(corpus, os.path.join(out, "corpus"))
-    index = CorpusIndex(spark.read.parquet(os.path.join(out, "corpus")), stop_words_of(t.intent_rules))
-    docs = index.corpus.join(index.docs.select("doc_pos", "doc_len", "avgdl"), "doc_pos", "inner")
-    write_parquet(docs, os.path.join(out, "docs"))
-    write_parquet(index.vocab, os.path.join(out, "vocab"))
-    vocab = spark.read.parquet(os.path.join(out, "vocab"))
-    index = CorpusIndex(index.corpus, index.stop_words).with_vocab(vocab)
-    write_parquet(index.postings, os.path.join(out, "postings"))
-    write_parquet(index.terms, os.path.join(out, "terms"))
-    terms = spark.read.parquet(os.path.join(out, "terms"))
-    stats = spark.read.parquet(os.path.join(out, "docs")).select("doc_pos", "case_id", "doc_len")
-    meta = index_meta(index.corpus, sp.held_out_ids(t.eval_cases, t.human_scores), stats, vocab, terms)
+    for at, name in enumerate(TABLES):
+        index = CorpusIndex.load(spark, out, stop_words_of(t.intent_rules), TABLES[:at])
+        write_parquet(getattr(index, name), os.path.join(out, name))
+    index = CorpusIndex.load(spark, out, stop_words_of(t.intent_rules))
+    meta = index_meta(index.corpus, sp.held_out_ids(t.eval_cases, t.human_scores), index.docs, index.vocab, index.terms)
     write_parquet(meta, os.path.join(out, "corpus_stats"))
     return spark.read.parquet(os.path.join(out, "corpus_stats"))

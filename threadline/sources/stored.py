@@ -16,6 +16,10 @@ from threadline.sources.tables import table_path
 from threadline.sources.workspace import work_path
 
 
+#: Raised whenever stored indexes or models get another form, so that older ones are made anew.
+FORMAT = 2
+
+
 def table_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """A key that changes with the name, size or time of any file of the named tables."""
     about = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
@@ -24,7 +28,7 @@ def table_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
         of_table = spark.read.parquet(table_path(data_dir, name)).select(*about).distinct()
         files = of_table if files is None else files.unionByName(of_table)
     total = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{total['n']}-{total['h']}"
+    return f"{FORMAT}-{total['n']}-{total['h']}"
 
 
 def new_path(spark: SparkSession, kind: str, state: str) -> str:
