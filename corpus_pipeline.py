@@ -8,6 +8,8 @@ it returned; all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from threadline.sources.workspace import materialize
 
 #: Documents with at least this chance of being toxic go.
 TOXIC = 0.3
+#: Shards of the mix, and how often it takes a document at most.
+SHARDS, MOST_TAKEN = 64, 2.0
+#: Text bytes that a writing task of the mix gets, at most and at least; about.
+TASK_BYTES, SMALL_TASK = 128 << 20, 8 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +48,16 @@ def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights; one row per time taken, shuffled."""
-    mixed = mixed_documents(docs).repartition("shard").sortWithinPartitions("shard", "place")
-    return _with_text(mixed.select(docs.columns), F.col("text"))
+    """Repeat or leave out documents until the sources have their target weights; one row per time taken, shuffled.
+
+    Large shards are cut into stretches of the shuffled order, so that no task gets more than about ``TASK_BYTES``.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(0, math.ceil(math.log2(MOST_TAKEN * size / SHARDS / TASK_BYTES))) if size else 0
+    stretch = F.shiftrightunsigned(F.col("place").bitwiseXOR(-(1 << 63)), 63 - bits)  # orders like "place"
+    mixed = mixed_documents(docs, shards=SHARDS, most=MOST_TAKEN).withColumn("stretch", F.shiftrightunsigned(stretch, 1))
+    dealt = mixed.repartition(max(1, min(SHARDS << bits, size // SMALL_TASK)), "shard", "stretch").sortWithinPartitions("shard", "stretch", "place")
+    return _with_text(dealt.select("doc.*"), F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

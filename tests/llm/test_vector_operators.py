@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from threadline.llm import vector_dedup
 from threadline.llm.components import connected_components
 from threadline.llm.topk import top_k
 from threadline.llm.vector_dedup import near_vectors
@@ -18,6 +19,24 @@ def vectors():
     return rows
 
 
+def test_near_vectors_of_two_lengths_over_many_tiles(spark, vectors, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "TILE", 40)
+    short = [row[:6] for row in vectors[:120]]
+    # "x", "cell" and "copies" clash with names that the operator uses inside; the table is a union of two made in memory.
+    named = "vec_id long, embedding array<float>, x int, cell int, copies int"
+    first = spark.createDataFrame([(i, row, 1, 2, 3) for i, row in enumerate(vectors)], named)
+    table = spark.createDataFrame([(1000 + i, row, 1, 2, 3) for i, row in enumerate(short)], named).union(first)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    for start, rows in ((0, vectors), (1000, short)):
+        x = np.array(rows, dtype=np.float64)
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        close = x @ x.T >= 0.9
+        component = np.arange(len(x))
+        for _ in x:
+            component = np.array([component[row].min() for row in close])
+        assert [got[start + i] for i in range(len(x))] == [(close[i].sum() - 1, start + component[i]) for i in range(len(x))]
+
+
 def test_near_vectors_equal_all_pairs(spark, vectors):
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] + [1.0] * 15), (904, [None] + [1.0] * 15), (None, vectors[0])]
     table = spark.createDataFrame([*enumerate(vectors), *odd], "vec_id long, embedding array<float>")

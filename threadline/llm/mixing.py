@@ -177,15 +177,14 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 7, weights: tuple[int, ..
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, one row per time that a document is taken, plus ``shard`` and ``place``.
+    """The mix itself: one row per time that a document is taken, with its columns in ``doc``, and ``shard`` and ``place``.
 
     Ordering each shard by ``place`` shuffles it.  A document taken in part keeps its first words,
-    joined by spaces.  Other columns are repeated as they are.  Columns of ``docs`` named ``shard`` or
-    ``place`` are replaced.  Documents without words carry nothing for the mix and are left out.
+    joined by spaces.  Other columns are repeated as they are.  Documents without words carry nothing
+    for the mix and are left out.
     """
     mixed = mix(docs, **options).select("doc", "size", F.explode("parts").alias("part"))
     start = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), 0), 1, F.col("part.words").cast("int")), " ")
     text = F.when(F.col("part.words") < F.col("size"), start).otherwise(F.col("doc.text"))
-    kept = [c for c in docs.columns if c not in ("shard", "place")]
-    columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in kept]
-    return mixed.select(*columns, "part.shard", "part.place")
+    columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    return mixed.select(F.struct(*columns).alias("doc"), "part.shard", "part.place")

@@ -15,9 +15,11 @@ partners past it; it returns sums and one link per vector, never pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ BLOCKS = 4
 TILE, CHUNK = 8192, 1024
 
 
+@lru_cache(maxsize=8)
 def rotation(size: int) -> np.ndarray:
     """A fixed random rotation."""
     return np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
@@ -62,19 +65,49 @@ def parts(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _cells(pivots: np.ndarray):
-    """Nearest pivot of each vector and its distance from it in each block."""
+def _blocks(size: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(size), min(BLOCKS, size))
+
+
+def _cells(pivots: dict[int, tuple[int, np.ndarray]]):
+    """Nearest pivot of each vector among those of its length, and its distance from it in each block.
+
+    ``pivots`` has for each length the number of its first pivot, and the pivots.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                turned = unit(matrix(batch.column("x"))) @ rotation(pivots.shape[1])
-                cell = (turned @ pivots.T).argmax(axis=1)
-                away = (turned - pivots[cell]) ** 2
-                blocks = np.array_split(np.arange(pivots.shape[1]), min(BLOCKS, pivots.shape[1]))
-                away = np.sqrt(np.stack([away[:, own].sum(axis=1) for own in blocks], axis=1))
+            sizes = pc.list_value_length(batch.column("x")).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                rows, (first, own) = batch.filter(pa.array(sizes == size)), pivots[size]
+                turned = unit(matrix(rows.column("x"))) @ rotation(size)
+                cell = (turned @ own.T).argmax(axis=1)
+                away = (turned - own[cell]) ** 2
+                away = np.sqrt(np.stack([away[:, block].sum(axis=1) for block in _blocks(size)], axis=1))
                 lists = pa.ListArray.from_arrays(np.arange(0, away.size + 1, away.shape[1], dtype=np.int32), away.ravel())
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("x"), batch.column("copies"), pa.array(cell), lists], ["vec_id", "x", "copies", "cell", "away"])
+                yield pa.RecordBatch.from_arrays([rows.column("vec_id"), rows.column("x"), rows.column("copies"), pa.array(cell + first), lists], ["vec_id", "x", "copies", "cell", "away"])
+
+    return run
+
+
+def _meetings(pivots: dict[int, tuple[int, np.ndarray]], cells: np.ndarray, reach: np.ndarray, least: float):
+    """For each tile the tiles that it is compared with: itself as home, and those it visits as guest.
+
+    ``cells`` has the cell of each tile and ``reach`` how far that cell reaches in each block.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t in batch.column("tile").to_pylist():
+                size, (first, own) = next(x for x in pivots.items() if x[1][0] <= cells[t] < x[1][0] + len(x[1][1]))
+                alike = np.flatnonzero((cells >= first) & (cells < first + len(own)))
+                meets = np.zeros(len(alike), bool)
+                for b, (share, distance) in enumerate(block_distances(own[cells[t] - first][None], own[cells[alike] - first])):
+                    meets |= np.sqrt(np.maximum(distance[0], 0)) - reach[t, b] - reach[alike, b] <= np.sqrt((2 - 2 * least) * share) + 1e-6
+                # Of two tiles, the one that comes up to half a turn later visits the other, so that tasks get alike.
+                ahead = (alike - t) % len(cells)
+                visits = alike[meets & (ahead > 0) & ((2 * ahead < len(cells)) | ((2 * ahead == len(cells)) & (alike > t)))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(visits) + 1, t)), pa.array(np.append(t, visits)), pa.array(np.append(0, np.ones(len(visits), np.int64)))], ["tile", "home", "guest"])
 
     return run
 
@@ -94,7 +127,7 @@ def _link(least: float):
         return a, b, np.zeros(len(y), np.int64) if same else np.bincount(b, wx[a], len(y)).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held, home, sums, turn = None, [], None, None, None
+        tile, held, home, sums = None, [], None, None
 
         def out(ids: np.ndarray, links: np.ndarray, to: np.ndarray) -> pa.RecordBatch:
             some = links > 0
@@ -122,8 +155,7 @@ def _link(least: float):
             for at, end in zip([0, *cuts], [*cuts, len(keys)]):
                 rows = batch.slice(at, end - at)
                 x = unit(matrix(rows.column("x")))
-                turn = rotation(x.shape[1]) if turn is None else turn
-                part = rows.column("vec_id").to_numpy(), x, (x @ turn).astype(np.float32), rows.column("copies").to_numpy()
+                part = rows.column("vec_id").to_numpy(), x, (x @ rotation(x.shape[1])).astype(np.float32), rows.column("copies").to_numpy()
                 if keys[at, 0] != tile:
                     if held and home is None:
                         yield from ready()
@@ -151,8 +183,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Links and connected component of every vector, by cosine.
 
     Args:
-        vectors: ``vec_id`` (long) and ``embedding`` (array of numbers, one length for all usable vectors;
-            those of another length than the first usable one link with nothing).
+        vectors: ``vec_id`` (long) and ``embedding`` (array of numbers).  Only vectors of equal length link.
         least: smallest cosine of a link, compared in double precision.
 
     Returns:
@@ -165,34 +196,29 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     usable = rows.where(F.col("vec_id").isNotNull() & finite(F.col("x"))).where(F.exists("x", lambda x: x != 0))
     classes = usable.groupBy("x").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     classes, seen = materialize_observed(classes, "classes", n=F.count(F.lit(1)))
-    empty = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    alone = ["vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
     if not seen["n"]:
-        return empty
-    some = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(-(-seen["n"] // TILE)).select("x").toArrow().column("x")
-    size = len(some[0])
-    turned = [unit(np.array([x.as_py()]))[0] @ rotation(size) for x in some if len(x) == size]
-    pivots = np.stack(turned)
+        return rows.select(*alone)
+    pivots, first = {}, 0
+    for size, n in sorted(classes.groupBy(F.size("x")).count().collect()):
+        some = classes.where(F.size("x") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(-(-n // TILE)).select("x")
+        pivots[size] = first, unit(matrix(some.toArrow().column("x"))) @ rotation(size)
+        first += len(pivots[size][1])
     kind = dict(rows.dtypes)["x"]
-    placed = classes.where(F.size("x") == size).mapInArrow(_cells(pivots), f"vec_id long, x {kind}, copies long, cell long, away array<double>")
-    placed = materialize(placed, "cells")
+    placed = materialize(classes.mapInArrow(_cells(pivots), f"vec_id long, x {kind}, copies long, cell long, away array<double>"), "cells")
 
     # One row per cell: how many tiles it needs and how far it reaches in each block.
-    blocks = min(BLOCKS, size)
-    cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.max(F.col("away")[b]).alias(f"r{b}") for b in range(blocks)]).collect()
-    tiles = [(c["cell"], part, -(-c["n"] // TILE)) for c in cells for part in range(-(-c["n"] // TILE))]
-    center = pivots[[t[0] for t in tiles]]
-    reach = {c["cell"]: [c[f"r{b}"] for b in range(blocks)] for c in cells}
-    reach = np.array([reach[t[0]] for t in tiles])
-    homes = []
-    for t in range(len(tiles)):
-        meets = np.zeros(len(tiles), bool)
-        for b, (share, distance) in enumerate(block_distances(center[t : t + 1], center)):
-            meets |= np.sqrt(np.maximum(distance[0], 0)) - reach[t, b] - reach[:, b] <= np.sqrt((2 - 2 * least) * share) + 1e-6
-        ahead = (np.arange(len(tiles)) - t) % len(tiles)
-        # Of two tiles, the one that comes up to half a turn later visits the other, so that tasks get alike.
-        visits = meets & (ahead > 0) & ((2 * ahead < len(tiles)) | ((2 * ahead == len(tiles)) & (np.arange(len(tiles)) > t)))
-        homes.append((tiles[t][0], tiles[t][1], tiles[t][2], [(t, 0)] + [(int(h), 1) for h in np.flatnonzero(visits)]))
-    routes = vectors.sparkSession.createDataFrame(homes, "cell long, part long, parts long, homes array<struct<home: long, guest: long>>")
+    reaches = [F.coalesce(F.max(F.get("away", F.lit(b))), F.lit(0.0)).alias(f"r{b}") for b in range(BLOCKS)]
+    cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *reaches).collect()
+    tiles = [(c, part, -(-c["n"] // TILE)) for c in cells for part in range(-(-c["n"] // TILE))]
+    reach = np.array([[c[f"r{b}"] for b in range(BLOCKS)] for c, _, _ in tiles])
+    spark = vectors.sparkSession
+    table = spark.createDataFrame([(t, c["cell"], part, parts) for t, (c, part, parts) in enumerate(tiles)], "tile long, cell long, part long, parts long")
+    meetings = table.select("tile").repartition(min(len(tiles), 1000)).mapInArrow(
+        _meetings(pivots, np.array([c["cell"] for c, _, _ in tiles]), reach, least), "tile long, home long, guest long"
+    )
+    homes = meetings.groupBy("tile").agg(F.collect_list(F.struct("home", "guest")).alias("homes"))
+    routes = materialize(table.join(homes, "tile").drop("tile"), "routes")
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
     sent = placed.join(routes, "cell").where(part == F.col("part")).select(F.explode("homes").alias("to"), "vec_id", "x", "copies")
     sent = sent.select("to.home", "to.guest", "vec_id", "x", "copies").repartition(len(tiles), "home").sortWithinPartitions("home", "guest")
@@ -204,4 +230,4 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     known = known.select("x", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component"))
     linked = usable.join(known, "x").select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"), (F.col("component") == F.col("vec_id")).alias("kept"))
     good = F.coalesce(F.col("vec_id").isNotNull() & finite(F.col("x")) & F.exists("x", lambda x: x != 0), F.lit(False))
-    return linked.union(rows.where(~good).select("vec_id", F.lit(0).cast("long"), "vec_id", F.lit(True)))
+    return linked.union(rows.where(~good).select(*alone))
