@@ -284,10 +284,10 @@ def test_evaluation_run_resumes_and_completes_the_checkpoint(spark, sf001, tmp_p
     original = t.system_predictions.count()
     pending_before = mt.resume_pending(t.system_predictions, sp.eval_sample(t.eval_cases)).count()
     run_evaluation(spark, sf001, out, max_chunks=1)
-    after_stop = spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions"))
+    after_stop = spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions", "*"))
     assert after_stop.count() >= original
     metrics = run_evaluation(spark, sf001, out)
-    ckpt = spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions"))
+    ckpt = spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions", "*"))
     assert ckpt.count() == original + pending_before
     assert mt.resume_pending(ckpt, sp.eval_sample(t.eval_cases)).count() == 0
     latest = mt.latest_predictions(ckpt)
@@ -296,4 +296,4 @@ def test_evaluation_run_resumes_and_completes_the_checkpoint(spark, sf001, tmp_p
     assert len(keys) == len(set(keys)) and {k[0] for k in keys} == set(mt.SYSTEMS)
     # A finished checkpoint leaves nothing to do: a rerun appends no rows.
     run_evaluation(spark, sf001, out)
-    assert spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions")).count() == ckpt.count()
+    assert spark.read.schema(SYSTEM_PREDICTIONS).parquet(os.path.join(out, "predictions", "*")).count() == ckpt.count()

@@ -26,7 +26,7 @@ from threadline.operators import retrieval as rt
 from threadline.operators import routing as ro
 from threadline.operators import splits as sp
 from threadline.operators import threads as th
-from threadline.operators.index import CorpusIndex, stop_words_of
+from threadline.operators.index import CorpusIndex, emerging_terms, stop_words_of
 from threadline.operators.index import index_meta as build_index_meta
 from threadline.sources.sinks import write_parquet
 from threadline.sources.stored import new_path, newest_path, table_state
@@ -76,6 +76,20 @@ def response_times(spark: SparkSession, data_dir: str, target: float = 3600) ->
     return th.response_times(tables(spark, data_dir).tweets, target)
 
 
+def repeat_contacts(spark: SparkSession, data_dir: str, days: float = 7) -> DataFrame:
+    return th.repeat_contacts(tables(spark, data_dir).tweets, days)
+
+
+def emerging_issues(spark: SparkSession, data_dir: str, brand: str = BRAND, k: int = 20) -> DataFrame:
+    """Per week the words and word pairs that customers write to the brand suddenly more often than before."""
+    t = tables(spark, data_dir)
+    messages = th.dedupe_messages(t.tweets).where("inbound and in_response_to_tweet_id is null")
+    named = F.lower("text").contains(f"@{brand}".lower())
+    week = F.date_trunc("week", th.parse_created_at(F.col("created_at"))).cast("date")
+    weekly = materialize(messages.where(named).select(week.alias("week"), "text").where("week is not null"), "weekly-messages")
+    return emerging_terms(weekly, stop_words_of(t.intent_rules), k)
+
+
 def unresolved_cases(
     spark: SparkSession, data_dir: str, brand: str = BRAND, handles: list[str] | None = None
 ) -> DataFrame:
@@ -182,6 +196,10 @@ def leakage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.leakage_checks(t.eval_cases, t.human_scores, corpus(spark, data_dir))
 
 
+def near_copy_leaks(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    return sp.near_copy_leaks(tables(spark, data_dir).eval_cases, corpus(spark, data_dir), threshold)
+
+
 def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return sp.split_manifest(t.eval_cases, t.human_scores, corpus(spark, data_dir))
@@ -271,6 +289,21 @@ def cosine_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return rt.cosine_topk(_queries(spark, data_dir), corpus_index(spark, data_dir), k)
 
 
+def retrieval_comparison(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """How often and how early each retrieval variant finds a past case of the right intent for the golden cases."""
+    t = tables(spark, data_dir)
+    index = corpus_index(spark, data_dir)
+    golden = t.eval_cases.where("split = 'golden'").groupBy("case_id").agg(F.first("gold_intent").alias("gold_intent"))
+    queries = _queries(spark, data_dir).where("not blank").join(golden, "case_id")
+    hits = None
+    for variant, top in (("bm25", rt.bm25_topk), ("cosine", rt.cosine_topk), ("hybrid", rt.hybrid_ranked)):
+        own = top(queries.drop("gold_intent"), index, k).select(F.lit(variant).alias("variant"), "case_id", "rank", "doc_pos")
+        hits = own if hits is None else hits.unionByName(own)
+    labelled = lb.strong_trigger(index.corpus.select("doc_pos", "text"), "text", lb.RuleBook(t.intent_rules), lb.Taxonomy(t.taxonomy))
+    labelled = labelled.where("method = 'strong_trigger'").select("doc_pos", F.col("intent").alias("hit_intent"))
+    return mt.retrieval_quality(hits.join(labelled, "doc_pos"), queries.select("case_id", "gold_intent"), k)
+
+
 def corpus_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the index tables, to the store unless a folder is named, and return the one-row index description."""
     from threadline.plans.build import write_index
@@ -368,12 +401,12 @@ def classifier_dev_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.per_class_metrics(pairs).select("label", "precision", "recall", "f1", "support")
 
 
-def _run_agent(spark: SparkSession, data_dir: str, texts: DataFrame, index_dir: str | None, model_dir: str | None) -> DataFrame:
+def _run_agent(spark: SparkSession, data_dir: str, texts: DataFrame, index_dir: str | None, model_dir: str | None, **options) -> DataFrame:
     from threadline.plans.agent import process
 
     t = tables(spark, data_dir)
     index, model = corpus_index(spark, data_dir, index_dir), intent_model(spark, data_dir, model_dir)
-    return process(texts, index, model, t.intent_rules, t.taxonomy)
+    return process(texts, index, model, t.intent_rules, t.taxonomy, **options)
 
 
 def process_cases(spark: SparkSession, data_dir: str, index_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
@@ -387,6 +420,19 @@ def backlog_triage(spark: SparkSession, data_dir: str, index_dir: str | None = N
     return _run_agent(spark, data_dir, texts, index_dir, model_dir).drop("system", "method")
 
 
+def open_thread_triage(
+    spark: SparkSession, data_dir: str, messages: DataFrame | None = None, index_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The agent over any ``messages(case_id, customer_text)``; by default the threads in which the customer wrote last.
+
+    A thread that is a past case itself is never its own answer.
+    """
+    texts = th.open_threads(tables(spark, data_dir).tweets) if messages is None else messages.select("case_id", "customer_text")
+    texts = materialize(texts, "own-messages")
+    out = _run_agent(spark, data_dir, texts, index_dir, model_dir, skip_own=True).drop("system", "method")
+    return texts.join(out, "case_id")
+
+
 def dev_router_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     preds = process_cases(spark, data_dir)
@@ -551,6 +597,37 @@ def apply_model_replies(spark: SparkSession, data_dir: str, site: str = rp.DEFAU
     return rp.with_model_replies(queries, hits, replies, idx.stop_words, site)
 
 
+def apply_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, system: str = "agent") -> DataFrame:
+    """Final rubric scores of a system's replies: the model's where usable, else the offline rubric's.
+
+    They are also added to the checkpoint of the evaluation in ``output_dir``.
+    """
+    from threadline.plans.evaluate import open_checkpoint, prediction_rows
+
+    t = tables(spark, data_dir)
+    checkpoint = open_checkpoint(spark, data_dir, output_dir)
+    latest = materialize(mt.latest_predictions(checkpoint.rows()).where(F.col("system") == system), "predictions")
+    scores = materialize(jd.final_scores(jd.rubric_scores(latest, t.eval_cases), rs.usable_scores(t.model_responses)), "scores")
+    judged = scores.select("case_id", F.struct(*rs.SCORES, "judge_mode").alias("judge_scores"))
+    checkpoint.append(prediction_rows(latest.drop("judge_scores").join(judged, "case_id"), system))
+    return scores
+
+
+def apply_model_intents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Final intent and routing decision of every case, from the model where the classifier was unsure and was answered.
+
+    Those of the golden cases are also added to the checkpoint of the evaluation in ``output_dir``.
+    """
+    from threadline.plans.evaluate import agent_rows, open_checkpoint
+
+    t = tables(spark, data_dir)
+    intents = materialize(clf.with_model_answers(predict_intent(spark, data_dir), rs.usable_intents(t.model_responses, t.taxonomy)), "intents")
+    payload = _run_agent(spark, data_dir, lb.case_texts(t.eval_cases), None, None, intents=intents)
+    payload = materialize(payload.join(intents.select("case_id", "request_id"), "case_id"), "final-intents")
+    open_checkpoint(spark, data_dir, output_dir).append(agent_rows(payload, t.eval_cases))
+    return payload.select("case_id", "intent", "confidence", "method", "request_id", "decision", "rule_triggered")
+
+
 def request_cache_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.request_cache_dedupe(tables(spark, data_dir).model_responses)
 
@@ -564,10 +641,13 @@ def build_eval_assets(spark: SparkSession, data_dir: str, output_dir: str | None
     return build_assets(spark, data_dir, output_dir)
 
 
-def evaluation_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int | None = None) -> DataFrame:
+def evaluation_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int | None = None, max_chunks: int | None = None
+) -> DataFrame:
+    """Run the three systems on the first ``n`` golden cases; ``max_chunks`` per system is the quota of this run."""
     from threadline.plans.evaluate import run_evaluation
 
-    return run_evaluation(spark, data_dir, output_dir, n)
+    return run_evaluation(spark, data_dir, output_dir, n, max_chunks)
 
 
 # --------------------------------------------------------------------------- streaming

@@ -87,6 +87,27 @@ def index_vocabulary(corpus: DataFrame, stop_words: list[str], max_terms: int =
     )
 
 
+def emerging_terms(messages: DataFrame, stop_words: list[str], k: int = 20) -> DataFrame:
+    """Per week the ``k`` terms whose share of messages rose most clearly over all earlier weeks.
+
+    ``messages(week, text)``.  The score is the log-likelihood ratio of the two shares; ties go to the
+    smaller term.  A term counts once per message.
+    """
+    once = F.explode(F.array_distinct(vector_terms(F.col("text"), stop_words))).alias("term")
+    terms = messages.select("week", once).groupBy("term", "week").agg(F.count(F.lit(1)).alias("a"))
+    earlier = lambda count, *key: F.coalesce(F.sum(count).over(Window.partitionBy(*key).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per week.
+    weeks = messages.groupBy("week").agg(F.count(F.lit(1)).alias("n")).withColumn("m", earlier("n"))
+    rows = terms.withColumn("b", earlier("a", "term")).join(F.broadcast(weeks), "week").where("m > 0 and a * m > b * n")
+    a, b, n, m = (F.col(x).cast("double") for x in "abnm")
+    share = (a + b) / (n + m)
+    part = lambda seen, expected: F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
+    score = 2 * (part(a, n * share) + part(n - a, n * (1 - share)) + part(b, m * share) + part(m - b, m * (1 - share)))
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("score"), "term"))
+    top = rows.withColumn("score", score).withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.select("week", "rank", "term", F.col("a").alias("messages"), F.col("b").alias("earlier_messages"), "score")
+
+
 def term_weights(rows: DataFrame, key: str, terms_col: str, vocab: DataFrame, sublinear: bool = False) -> DataFrame:
     """Unit-length TF-IDF weights ``(key, term, tf, w)`` of the vocabulary terms in ``terms_col``.
 

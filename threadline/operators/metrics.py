@@ -357,6 +357,22 @@ def confusion_pairs(slices: DataFrame, k: int = 8) -> DataFrame:
     )
 
 
+def retrieval_quality(hits: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Hit rate, mean reciprocal rank and precision of each retrieval variant.
+
+    ``hits(variant, case_id, rank, hit_intent)``; a hit is relevant if its intent is the query's
+    ``gold_intent``.  All ``queries`` count, also those without hits; without queries the rates are NULL.
+    """
+    relevant = hits.join(queries, "case_id").where(F.col("hit_intent") == F.col("gold_intent"))
+    found = relevant.groupBy("variant", "case_id").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n"))
+    sums = found.groupBy("variant").agg(F.count(F.lit(1)).alias("hit"), F.sum(1 / F.col("first")).alias("reciprocal"), F.sum("n").alias("n"))
+    variants = queries.agg(F.count(F.lit(1)).alias("queries")).select(F.explode(F.array(*map(F.lit, ("bm25", "cosine", "hybrid")))).alias("variant"), "queries")
+    rate = lambda name, of: F.when(F.col("queries") > 0, F.coalesce(F.col(name), F.lit(0)) / (F.col("queries") * of))
+    return variants.join(sums, "variant", "left").select(
+        "variant", "queries", rate("hit", 1).alias("hit_rate"), rate("reciprocal", 1).alias("mrr"), rate("n", k).alias("precision")
+    )
+
+
 def resume_pending(system_predictions: DataFrame, sample: DataFrame, systems: list[str] = SYSTEMS, chunk: int = 10) -> DataFrame:
     """(system, case_id) pairs of the sample without any checkpointed prediction, numbered in chunks.
 

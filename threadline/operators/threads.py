@@ -10,7 +10,7 @@ shared folder, which bounds lineage and survives executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.text import (
@@ -354,6 +354,17 @@ def unresolved_cases(
     )
 
 
+def open_threads(tweets: DataFrame, brand: str = DEFAULT_BRAND) -> DataFrame:
+    """Threads that the brand has replied in and in which the customer wrote last: ``case_id`` and all customer texts, one per line."""
+    messages = materialize(dedupe_messages(tweets), "messages")
+    roots = materialize(thread_roots(messages), "roots")
+    served = brand_replies_with_roots(messages, roots, brand).select("root_id").distinct()
+    thread = messages.join(roots.select("tweet_id", "root_id"), "tweet_id").join(served, "root_id", "left_semi")
+    texts = F.array_sort(F.collect_list(F.when(F.col("inbound") & F.col("text").isNotNull(), F.struct("tweet_id", "text"))))
+    per_root = thread.groupBy("root_id").agg(F.max_by("inbound", "tweet_id").alias("open"), texts.alias("texts"))
+    return per_root.where("open").select(F.col("root_id").alias("case_id"), F.array_join(F.col("texts.text"), "\n").alias("customer_text"))
+
+
 def capped_cases(tweets: DataFrame, brand: str = DEFAULT_BRAND, max_resolved: int = 30000) -> DataFrame:
     """Cases built from the replies scanned before the ``max_resolved``-th distinct root appears.
 
@@ -549,12 +560,34 @@ __all__ = [
     "ingest_counts",
     "ingest_messages",
     "normalize_text",
+    "open_threads",
     "opening_phrases",
+    "repeat_contacts",
     "thread_roots",
     "unresolved_cases",
 ]
 
 
+def repeat_contacts(tweets: DataFrame, days: float = 7) -> DataFrame:
+    """Per brand how many answered threads the same customer followed with a new one within ``days``.
+
+    A thread counts for a brand that replied in it if a customer began it at a readable time.
+    """
+    messages = materialize(dedupe_messages(tweets.withColumn("text", F.lit(None).cast("string"))), "message-times")
+    replies = messages.where(~F.col("inbound") & F.col("in_response_to_tweet_id").isNotNull())
+    replies = replies.select(F.col("author_id").alias("brand"), F.col("in_response_to_tweet_id").alias("parent"))
+    parents = thread_roots(messages).select(F.col("tweet_id").alias("parent"), "root_id")
+    start = F.unix_micros(parse_created_at(F.col("created_at"))).alias("start")
+    starts = messages.where("inbound").select(F.col("tweet_id").alias("root_id"), F.col("author_id").alias("customer"), start)
+    threads = replies.join(parents, "parent").select("brand", "root_id").distinct().join(starts.where("start is not null"), "root_id")
+    # Threads of one customer with one brand; the next one that starts later is at the end of the ties.
+    later = Window.partitionBy("brand", "customer").orderBy("start").rangeBetween(1, int(days * 86_400_000_000))
+    marked = threads.withColumn("repeated", F.count(F.lit(1)).over(later) > 0)
+    return marked.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("threads"), F.count_distinct("customer").alias("customers"), F.count_if("repeated").alias("repeated")
+    ).withColumn("repeat_rate", F.col("repeated") / F.col("threads"))
+
+
 def response_times(tweets: DataFrame, target: float = 3600) -> DataFrame:
     """Per brand the number of answered threads, the median wait for the first reply and the share within ``target`` seconds.
 
