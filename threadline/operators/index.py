@@ -194,8 +194,3 @@ class CorpusIndex:
     def vectors(self) -> DataFrame:
         norm = length_factor(F.col("doc_len"), F.col("avgdl")).alias("norm")
         return self._get("vectors", lambda: search.document_vectors(self.postings, self.docs.select("doc_pos", "case_id", norm), self.lexicon))
-
-    def with_vocab(self, vocab: DataFrame) -> "CorpusIndex":
-        """Use an already built (e.g. written) vocabulary table."""
-        self._cache["vocab"] = vocab
-        return self
