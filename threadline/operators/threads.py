@@ -191,12 +191,13 @@ def _cycle_roots(stuck: DataFrame, n_stuck: int, edges: DataFrame) -> DataFrame:
     on_cycle = state.select(F.col("tgt").alias("node")).distinct()
     labels = state.join(on_cycle, "node", "left_semi").select("node", F.col("seg_min").alias("cycle"))
     lengths = labels.groupBy("cycle").agg(F.count(F.lit(1)).alias("cycle_len"))
-    cycle_nodes = labels.join(lengths, "cycle").select("node", "cycle_len")
+    cycle_nodes = labels.join(lengths, "cycle").select("node", "cycle_len", "cycle")
     cycle_result = cycle_nodes.select(
         "node",
         F.col("node").alias("root_id"),
         F.col("cycle_len").alias("hops"),
         F.lit(True).alias("root_found"),
+        F.col("cycle").alias("thread"),
     )
     tails = links.join(cycle_nodes, "node", "left_anti")
     entry = cycle_nodes.select(
@@ -211,22 +212,25 @@ def _cycle_roots(stuck: DataFrame, n_stuck: int, edges: DataFrame) -> DataFrame:
     )
     resolved = _resolve(entry.unionByName(tail_state))[0].join(cycle_nodes.select("node"), "node", "left_anti")
     tail_result = resolved.join(
-        cycle_nodes.select(F.col("node").alias("tgt"), "cycle_len"), "tgt", "inner"
+        cycle_nodes.select(F.col("node").alias("tgt"), "cycle_len", "cycle"), "tgt", "inner"
     ).select(
         "node",
         F.col("tgt").alias("root_id"),
         (F.col("dist") + F.col("cycle_len")).alias("hops"),
         F.lit(True).alias("root_found"),
+        F.col("cycle").alias("thread"),
     )
     return cycle_result.unionByName(tail_result)
 
 
-def thread_roots(messages: DataFrame) -> DataFrame:
+def thread_roots(messages: DataFrame, with_thread: bool = False) -> DataFrame:
     """Root of every message's reply chain, with hop count and whether the root exists.
 
     ``messages`` must hold one row per ``tweet_id`` (see :func:`dedupe_messages`).
     A parent id missing from the table becomes the root itself (``root_found``
-    false); in a cycle the first id reached twice is the root.
+    false); in a cycle the first id reached twice is the root.  ``with_thread``
+    adds ``thread``, equal for all messages that replies connect: the root, or
+    the smallest id of the cycle, whose messages have different roots.
     """
     edges = messages.select(
         F.col("tweet_id").alias("node"), F.col("in_response_to_tweet_id").alias("parent")
@@ -241,7 +245,11 @@ def thread_roots(messages: DataFrame) -> DataFrame:
     )
     state, n_stuck = _resolve(start)
     finished = state.where(F.col("done")).select(
-        "node", F.col("tgt").alias("root_id"), F.col("dist").alias("hops"), F.col("found").alias("root_found")
+        "node",
+        F.col("tgt").alias("root_id"),
+        F.col("dist").alias("hops"),
+        F.col("found").alias("root_found"),
+        F.col("tgt").alias("thread"),
     )
     stuck = state.where(~F.col("done")).select("node")
     if n_stuck > 0:
@@ -251,6 +259,7 @@ def thread_roots(messages: DataFrame) -> DataFrame:
         "root_id",
         F.col("hops").cast("long").alias("hops"),
         "root_found",
+        *(["thread"] if with_thread else []),
     )
 
 

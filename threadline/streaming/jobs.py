@@ -1,18 +1,17 @@
 """Structured Streaming versions of triage, case assembly and hourly brand volume.
 
 The message table is read as a file stream.  Each micro-batch is handled in
-``foreachBatch`` and appended to a table in the shared work folder; the
+``foreachBatch`` and appended to tables in the shared work folder; the
 stream's checkpoint records which input files were consumed, so a restarted
 query resumes after the last committed batch without losing or repeating
-input.  Results are merged on read: the latest row per key wins (upsert by
-key), so a batch that is retried after a failure cannot duplicate results.
+input.  Results are merged on read, so a batch that is retried after a failure
+cannot duplicate results.
 
 Case assembly and brand volume depend on messages that may arrive in any
-later batch (a reply before its root, a late parent), so their state is the
-appended message store itself.  Case assembly merges the cases that changed
-in each batch into a case table keyed by case_id; brand volume derives its
-final table from the store.  Both give exactly the batch result for any
-batching.
+later batch (a reply before its root, a late parent).  They keep threads and
+counts between batches and change only what a batch touches
+(:mod:`threadline.streaming.forest`, :mod:`threadline.streaming.volume`).
+Both give exactly the batch result for any batching.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ from threadline.functions.text import literal_pattern, strip
 from threadline.operators import threads as th
 from threadline.sources.tables import TWEETS, Tables, table_path
 from threadline.sources.workspace import checkpoint_root, is_directory, work_path
+from threadline.streaming.forest import CaseForest
+from threadline.streaming.volume import HourlyVolume
 
 BRAND = th.DEFAULT_BRAND
 
@@ -43,6 +44,17 @@ def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def keep_up_to_date(stream: DataFrame, add, checkpoint: str) -> None:
+    """Hand every available micro-batch with its id to ``add``, and return when all are taken in."""
+    query = (
+        stream.writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_to_store(stream: DataFrame, handle_batch, store: str, checkpoint: str) -> None:
     """Process every available input once (``availableNow``) and append batch outputs to ``store``."""
 
@@ -50,13 +62,7 @@ def run_to_store(stream: DataFrame, handle_batch, store: str, checkpoint: str) -
         out = handle_batch(batch)
         out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(store)
 
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    keep_up_to_date(stream, sink, checkpoint)
 
 
 def _paths(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -108,77 +114,19 @@ def stream_triage(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     )
 
 
-def _message_store(spark: SparkSession, data_dir: str, name: str, work_dir: str | None, files_per_batch: int | None) -> DataFrame:
-    store, ckpt = _paths(spark, name, work_dir)
-    run_to_store(message_stream(spark, data_dir, files_per_batch), lambda b: b, store, ckpt)
-    return spark.read.schema(TWEETS).parquet(store)
-
-
-def merge_changed_cases(spark: SparkSession, messages: DataFrame, cases_path: str, batch_id: int, brand: str = BRAND) -> None:
-    """Recompute cases over the message store and append only what changed to the case table.
-
-    Each appended row carries the batch id; a case that no longer qualifies
-    (its root was replaced by a later copy whose text fails the cleaning rule)
-    gets a deletion marker.  Reading the table keeps the latest row per case.
-    """
-    fresh = th.build_cases(messages, brand).withColumn("deleted", F.lit(False))
-    cols = th.CASE_COLUMNS + ["deleted"]
-    if is_directory(spark, cases_path):
-        current = current_cases(spark, cases_path, keep_deleted=True).select(*cols)
-        changed = fresh.select(*cols).exceptAll(current)
-        gone = (
-            current.where(~F.col("deleted"))
-            .join(fresh.select("case_id"), "case_id", "left_anti")
-            .withColumn("deleted", F.lit(True))
-            .select(*cols)
-        )
-        delta = changed.unionByName(gone)
-    else:
-        delta = fresh.select(*cols)
-    delta.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(cases_path)
-
-
-def current_cases(spark: SparkSession, cases_path: str, keep_deleted: bool = False) -> DataFrame:
-    """Latest row per case_id of the case table (upsert by key on read)."""
-    rows = spark.read.parquet(cases_path)
-    cols = th.CASE_COLUMNS[1:] + ["deleted"]
-    latest = rows.groupBy("case_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("c")).select(
-        "case_id", *[F.col(f"c.{c}").alias(c) for c in cols]
-    )
-    return latest if keep_deleted else latest.where(~F.col("deleted")).drop("deleted")
-
-
 def stream_case_assembly(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, brand: str = BRAND, files_per_batch: int | None = None
 ) -> DataFrame:
     """Resolved cases kept up to date as messages stream in, late and repeated messages included.
 
-    Thread state across batches is the message store: every batch is
-    appended to it, so a reply that arrives before its root (or a late root)
-    is threaded as soon as the missing message arrives.  After each batch the
-    cases are recomputed from the store and only changed cases are merged
-    into the case table by case_id; the stream's checkpoint makes a restarted
-    query resume after the last committed batch.
+    A reply that arrives before its root waits in a thread named after the
+    missing message and joins its case when that arrives.  Each batch reads and
+    writes only the threads it touches.
     """
-    checkpoint_root(spark)
-    base = work_dir or work_path(spark, "stream-cases")
-    store, ckpt, cases_path = (os.path.join(base, x) for x in ("store", "_checkpoint", "cases"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(store)
-        messages = spark.read.schema(TWEETS).parquet(store)
-        merge_changed_cases(spark, messages, cases_path, batch_id, brand)
-
-    query = (
-        message_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(handle)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if not is_directory(spark, cases_path):
-        return th.build_cases(spark.createDataFrame([], TWEETS), brand)
-    return current_cases(spark, cases_path).select(*th.CASE_COLUMNS)
+    folder, checkpoint = _paths(spark, "stream-cases", work_dir)
+    forest = CaseForest(spark, folder, brand)
+    keep_up_to_date(message_stream(spark, data_dir, files_per_batch), forest.add, checkpoint)
+    return forest.cases()
 
 
 def hourly_brand_volume(messages: DataFrame) -> DataFrame:
@@ -204,5 +152,8 @@ def hourly_brand_volume(messages: DataFrame) -> DataFrame:
 def stream_brand_volume(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    messages = _message_store(spark, data_dir, "stream-volume", work_dir, files_per_batch)
-    return hourly_brand_volume(messages)
+    """Hourly counts per handle, kept up to date by what each batch adds and takes back."""
+    folder, checkpoint = _paths(spark, "stream-volume", work_dir)
+    volume = HourlyVolume(spark, folder)
+    keep_up_to_date(message_stream(spark, data_dir, files_per_batch), volume.add, checkpoint)
+    return volume.counts()
