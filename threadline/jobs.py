@@ -312,6 +312,18 @@ def corpus_index_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_index(spark, data_dir, output_dir or new_path(spark, "index", table_state(spark, data_dir, LEARNED_FROM)))
 
 
+def index_refresh(spark: SparkSession, data_dir: str, cut: int | None = None, work_dir: str | None = None) -> DataFrame:
+    """Bring an index of the messages up to ``cut`` (by default the first 90 %) up to date with the later ones.
+
+    Returns the documents that changed.  The refreshed index is stored, and later searches on these tables use it.
+    """
+    from threadline.plans.refresh import refresh_index
+
+    checkpoint_root(spark)
+    out = new_path(spark, "index", table_state(spark, data_dir, LEARNED_FROM))
+    return refresh_index(spark, data_dir, work_dir or work_path(spark, "growing-index"), out, cut)
+
+
 # --------------------------------------------------------------------------- replies and routing
 
 

@@ -40,7 +40,10 @@ def stop_words_of(intent_rules: DataFrame) -> list[str]:
 
 def doc_stats(corpus: DataFrame) -> DataFrame:
     """Token length of every document and the corpus mean length (NULL text counts as empty)."""
-    lengths = corpus.select("doc_pos", "case_id", F.size(word_tokens(F.col("text"))).cast("int").alias("doc_len"))
+    return with_mean_length(corpus.select("doc_pos", "case_id", F.size(word_tokens(F.col("text"))).cast("int").alias("doc_len")))
+
+
+def with_mean_length(lengths: DataFrame) -> DataFrame:
     # The mean is a one-row aggregate; joining it back is a broadcast of one row.
     mean = lengths.agg(F.avg("doc_len").cast("double").alias("avgdl"))
     return lengths.crossJoin(F.broadcast(mean)).select("doc_pos", "case_id", "doc_len", "avgdl")
@@ -59,6 +62,11 @@ def term_statistics(corpus: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
     )
+    return with_bm25_idf(df, n_docs)
+
+
+def with_bm25_idf(df: DataFrame, n_docs: DataFrame) -> DataFrame:
+    """Adds the idf to ``df(term, df)``; ``n_docs`` is one row with the number of documents ``n``."""
     n = F.col("n").cast("double")
     return df.crossJoin(F.broadcast(n_docs)).select(
         "term",
@@ -75,6 +83,11 @@ def index_vocabulary(corpus: DataFrame, stop_words: list[str], max_terms: int =
     stats = per_doc.groupBy("term").agg(
         F.sum("tf").cast("long").alias("frequency"), F.count(F.lit(1)).cast("long").alias("df")
     )
+    return most_frequent_terms(stats, n_docs, max_terms)
+
+
+def most_frequent_terms(stats: DataFrame, n_docs: DataFrame, max_terms: int) -> DataFrame:
+    """The vocabulary from ``stats(term, frequency, df)``; ``n_docs`` is one row with the number of documents ``n``."""
     top = stats.orderBy(F.desc("frequency"), F.asc("term")).limit(max_terms)
     rank = F.row_number().over(Window.orderBy(F.desc("frequency"), F.asc("term")))
     n = F.col("n").cast("double")

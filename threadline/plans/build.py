@@ -97,6 +97,11 @@ def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     for at, name in enumerate(TABLES):
         index = CorpusIndex.load(spark, out, stop_words_of(t.intent_rules), TABLES[:at])
         write_parquet(getattr(index, name), os.path.join(out, name))
+    return describe_index(spark, t, out)
+
+
+def describe_index(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Write the one-row description of the index in ``out``, which marks it as complete."""
     index = CorpusIndex.load(spark, out, stop_words_of(t.intent_rules))
     meta = index_meta(index.corpus, sp.held_out_ids(t.eval_cases, t.human_scores), index.docs, index.vocab, index.terms)
     write_parquet(meta, os.path.join(out, "corpus_stats"))
