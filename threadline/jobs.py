@@ -68,8 +68,11 @@ def thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return th.thread_roots(th.dedupe_messages(tables(spark, data_dir).tweets))
 
 
-def build_cases(spark: SparkSession, data_dir: str, brand: str = BRAND) -> DataFrame:
-    return th.build_cases(tables(spark, data_dir).tweets, brand)
+def build_cases(spark: SparkSession, data_dir: str, brand: str = BRAND, output_dir: str | None = None) -> DataFrame:
+    """Write the resolved cases of a brand (``cases``) and their counts (``manifest``); return the cases."""
+    from threadline.plans.build import write_cases
+
+    return write_cases(tables(spark, data_dir).tweets, output_dir or work_path(spark, "cases"), brand)
 
 
 def response_times(spark: SparkSession, data_dir: str, target: float = 3600) -> DataFrame:
@@ -169,10 +172,17 @@ def taxonomy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, dev_count: int = 3, gold_count: int = 20, seed: int = 42
+    spark: SparkSession, data_dir: str, dev_count: int = 3, gold_count: int = 20, seed: int = 42, output_dir: str | None = None
 ) -> DataFrame:
+    """Write the two evaluation sets (``dev``, ``golden``) and return both; fails if a stratum has too few candidates."""
     t = tables(spark, data_dir)
-    return sp.stratified_split(th.build_cases(t.tweets), t.intent_rules, t.taxonomy, dev_count, gold_count, seed)
+    out = output_dir or work_path(spark, "evaluation-sets")
+    cases = materialize(th.build_cases(t.tweets), "split-cases")
+    chosen = sp.stratified_split(cases, t.intent_rules, t.taxonomy, dev_count, gold_count, seed)
+    sets = [os.path.join(out, name) for name in ("dev", "golden")]
+    for path in sets:
+        write_parquet(chosen.where(F.col("split") == os.path.basename(path)), path)
+    return spark.read.parquet(*sets)
 
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,9 +431,14 @@ def _run_agent(spark: SparkSession, data_dir: str, texts: DataFrame, index_dir:
     return process(texts, index, model, t.intent_rules, t.taxonomy, **options)
 
 
-def process_cases(spark: SparkSession, data_dir: str, index_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
-    """The agent over all evaluation cases, from the stored index and model."""
-    return _run_agent(spark, data_dir, lb.case_texts(tables(spark, data_dir).eval_cases), index_dir, model_dir)
+def process_cases(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The agent over all evaluation cases, from the stored index and model; writes ``predictions`` and returns them."""
+    predictions = _run_agent(spark, data_dir, lb.case_texts(tables(spark, data_dir).eval_cases), index_dir, model_dir)
+    out = os.path.join(output_dir or work_path(spark, "agent"), "predictions")
+    write_parquet(predictions, out)
+    return spark.read.parquet(out)
 
 
 def backlog_triage(spark: SparkSession, data_dir: str, index_dir: str | None = None, model_dir: str | None = None) -> DataFrame:

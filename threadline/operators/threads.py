@@ -385,7 +385,7 @@ def capped_cases(tweets: DataFrame, brand: str = DEFAULT_BRAND, max_resolved: in
     """
     from threadline.functions.ordering import global_positions
 
-    messages = dedupe_messages(tweets)
+    messages = materialize(dedupe_messages(tweets), "messages")
     roots = thread_roots(messages)
     replies = brand_replies_with_roots(messages, roots, brand)
     first_seen = replies.groupBy("root_id").agg(F.min("reply_pos").alias("first_pos"))
@@ -395,12 +395,21 @@ def capped_cases(tweets: DataFrame, brand: str = DEFAULT_BRAND, max_resolved: in
     return assemble_cases(messages, kept)
 
 
-def corpus_manifest(tweets: DataFrame, brand: str = DEFAULT_BRAND) -> DataFrame:
-    """One-row summary: raw rows, brand messages, resolved and unresolved case counts, sample text."""
-    messages = dedupe_messages(tweets)
-    roots = thread_roots(messages)
-    replies = brand_replies_with_roots(messages, roots, brand)
-    cases = assemble_cases(messages, replies, with_root_pos=True)
+def corpus_manifest(
+    tweets: DataFrame,
+    brand: str = DEFAULT_BRAND,
+    messages: DataFrame | None = None,
+    roots: DataFrame | None = None,
+    cases: DataFrame | None = None,
+) -> DataFrame:
+    """One-row summary: raw rows, brand messages, resolved and unresolved case counts, sample text.
+
+    ``messages``, ``roots`` and ``cases`` (with ``root_pos``) are made from ``tweets`` unless they are at hand.
+    """
+    messages = messages if messages is not None else materialize(dedupe_messages(tweets), "messages")
+    roots = roots if roots is not None else materialize(thread_roots(messages), "roots")
+    if cases is None:
+        cases = assemble_cases(messages, brand_replies_with_roots(messages, roots, brand), with_root_pos=True)
     unresolved = unresolved_cases(tweets, brand, messages=messages, roots=roots)
     tagged = (
         tweets.select(F.lit("raw").alias("kind"), F.lit(None).cast("long").alias("pos"), F.lit(None).cast("string").alias("txt"))

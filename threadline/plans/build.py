@@ -12,7 +12,7 @@ from threadline.operators import threads as th
 from threadline.operators.index import TABLES, CorpusIndex, index_meta, stop_words_of
 from threadline.sources.sinks import write_json, write_parquet
 from threadline.sources.tables import Tables
-from threadline.sources.workspace import checkpoint_root, work_path
+from threadline.sources.workspace import checkpoint_root, materialize, work_path
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -86,6 +86,17 @@ def build_assets(
     return spark.read.parquet(os.path.join(out, "manifest"))
 
 
+def write_cases(tweets: DataFrame, out: str, brand: str = th.DEFAULT_BRAND) -> DataFrame:
+    """Write the resolved cases of a brand and a manifest of counts below ``out``; return the cases."""
+    messages = materialize(th.dedupe_messages(tweets), "messages")
+    roots = materialize(th.thread_roots(messages), "roots")
+    replies = th.brand_replies_with_roots(messages, roots, brand)
+    write_parquet(th.assemble_cases(messages, replies, with_root_pos=True), os.path.join(out, "cases"))
+    cases = tweets.sparkSession.read.parquet(os.path.join(out, "cases"))
+    write_parquet(th.corpus_manifest(tweets, brand, messages, roots, cases), os.path.join(out, "manifest"))
+    return cases.select(*th.CASE_COLUMNS)
+
+
 def write_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write docs, postings, terms and corpus statistics of the retrieval corpus; return the index description."""
     checkpoint_root(spark)

@@ -16,8 +16,8 @@ from threadline.sources.tables import table_path
 from threadline.sources.workspace import work_path
 
 
-#: Raised whenever stored indexes or models get another form, so that older ones are made anew.
-FORMAT = 2
+#: Raised whenever stored indexes or models get another form or come from another method, so that older ones are made anew.
+FORMAT = 3
 
 
 def table_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
