@@ -22,11 +22,10 @@ FORMAT = 3
 
 def table_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """A key that changes with the name, size or time of any file of the named tables."""
-    about = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
-    files = None
-    for name in names:
-        of_table = spark.read.parquet(table_path(data_dir, name)).select(*about).distinct()
-        files = of_table if files is None else files.unionByName(of_table)
+    # One row per file; without its content column, this source only lists files.
+    paths = [table_path(data_dir, name) for name in names]
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    files = listed.select("path", "length", "modificationTime")
     total = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
     return f"{FORMAT}-{total['n']}-{total['h']}"
 
