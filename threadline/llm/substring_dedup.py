@@ -1,15 +1,13 @@
-"""Remove passages that documents with smaller ids already hold, by relative Lempel-Ziv factors.
+"""Remove passages that documents with smaller ids already hold, by blocks whose borders follow the text.
 
-The reference is the corpus itself, indexed in blocks whose borders follow the
-text: of all ``SEED``-word runs inside a window, the one with the smallest hash
+Of all ``SEED``-word runs inside a window, the one with the smallest hash
 anchors it, and consecutive windows with one anchor form a block of up to
 ``2 * width - SEED`` words.  Equal passages give equal blocks wherever they stand.
 
-A document is factored against every indexed block.  Neighbouring blocks that an
-earlier document holds whole form a factor, and every window in it repeats.
-Only at the borders of factors, where an anchor is known but its surroundings
-differ, are single windows compared.  That keeps what is shuffled at a few
-values per block instead of one per word, and gives the same result as
+Blocks are joined over all documents.  Where an earlier document holds a block
+whole, every window in it repeats.  Only where an anchor is known but its
+surroundings differ are single windows compared.  That keeps what is shuffled
+at a few values per block instead of one per word, and gives the same result as
 comparing all windows.
 """
 
