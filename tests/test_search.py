@@ -1,4 +1,4 @@
-"""Block-skipping search against scoring every pair."""
+"""Search by segments against scoring every pair."""
 
 import numpy as np
 import pytest
@@ -46,6 +46,28 @@ def test_segments_find_what_scoring_all_documents_finds(shares):
         assert segment.scored < 40 * 600 / 5
 
 
+def test_many_queries_at_once_find_what_single_ones_find():
+    weights, norm, segment = made_up_segment(7)
+    random = np.random.default_rng(8)
+    own = [random.choice(np.arange(90), random.integers(0, 12), replace=False) for _ in range(9000)]
+    begin, t = np.cumsum([0] + [len(x) for x in own]), np.concatenate(own)
+    qw, lex = random.random(len(t)), random.random(len(t))
+    n, share = len(own), random.random(len(own))
+    parts = list(segment.best_of(begin, t, qw, lex, 3, 0.65, share, np.zeros(n), np.full(n, -1)))
+    assert len(parts) > 1
+    query, *found = (np.concatenate(x) for x in zip(*parts))
+    listed = [np.concatenate(x) for x in zip(*segment.every(begin, t, qw, 0 * lex))]
+    full = np.zeros((len(norm), 90))
+    full[:, :80] = weights
+    for i in range(0, n, 300):
+        terms = slice(begin[i], begin[i + 1])
+        alone = segment.best(t[terms], qw[terms], lex[terms], 3, (0.65, share[i]), 0.0, None)
+        assert all(np.allclose(x[query == i], y) for x, y in zip(found, alone))
+        cosine = full[:, t[terms]] @ qw[terms]
+        assert (listed[1][listed[0] == i] // 2).tolist() == np.flatnonzero(cosine > 0).tolist()
+        assert np.allclose(listed[2][listed[0] == i], cosine[cosine > 0])
+
+
 def test_search_equals_listing_all_scores(spark, sf001):
     index, queries = jobs.corpus_index(spark, sf001), rt.eval_queries(spark.read.parquet(f"{sf001}/eval_cases.parquet"))
     for name, top in (("bm25", rt.bm25_topk), ("cosine", rt.cosine_topk)):
