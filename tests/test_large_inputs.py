@@ -1,9 +1,13 @@
 """Work that has to stay small on large tables."""
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from threadline.functions.text import WS_CHARS, WS_CLASS, strip
 from threadline.operators import labels as lb
+from threadline.operators.search import Search
 
 
 def test_strip_takes_off_every_kind_of_white_space(spark):
@@ -19,3 +23,15 @@ def test_weak_labels_look_for_each_phrase_once_per_case(spark):
     weak = lb.weak_labels(texts, texts.where("case_id = 4"), rules)
     assert [tuple(r) for r in weak.collect()] == [(1, "billing", 1)]
     assert weak._jdf.queryExecution().optimizedPlan().toString().count("refund") == 1
+
+
+def test_only_alike_sets_leave_the_comparison(spark):
+    made_up = random.Random(3)
+    sets = {i: set(made_up.sample(range(40), made_up.randint(1, 12))) for i in range(300)}
+    rows = [(i, t, 1.0, 0.0) for i, own in sets.items() for t in own]
+    terms = spark.createDataFrame(rows, "case_id long, t int, qw double, lex double")
+    entries = F.collect_list(F.struct("t", F.col("qw").alias("w"), "lex")).alias("terms")
+    vectors = terms.groupBy("case_id").agg(F.count("*").cast("double").alias("norm"), entries).withColumn("doc_pos", F.col("case_id"))
+    found = {(r.case_id, r.doc_pos): r.similarity for r in Search(terms, vectors).every("similarity", 0.5).collect()}
+    want = {(i, j): len(a & b) / len(a | b) for i, a in sets.items() for j, b in sets.items()}
+    assert found == {pair: similarity for pair, similarity in want.items() if similarity >= 0.5}
