@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from threadline.functions.text import WS_CHARS, WS_CLASS, strip
 from threadline.operators import labels as lb
+from threadline.operators import retrieval as rt
+from threadline.operators.index import CorpusIndex, vector_terms
 from threadline.operators.search import Search
 
 
@@ -35,3 +37,21 @@ def test_only_alike_sets_leave_the_comparison(spark):
     found = {(r.case_id, r.doc_pos): r.similarity for r in Search(terms, vectors).every("similarity", 0.5).collect()}
     want = {(i, j): len(a & b) / len(a | b) for i, a in sets.items() for j, b in sets.items()}
     assert found == {pair: similarity for pair, similarity in want.items() if similarity >= 0.5}
+
+
+def test_terms_of_a_text_are_worked_out_once(spark):
+    texts = spark.createDataFrame([(1, "The cat, the red CAT"), (2, "the"), (3, None), (4, "red x cat")], "i int, text string")
+    terms = texts.select("i", vector_terms(F.col("text"), ["the", "a"]).alias("terms"))
+    want = {1: ["cat", "red", "cat", "cat red", "red cat"], 2: [], 3: [], 4: ["red", "cat", "red cat"]}
+    assert {r.i: r.terms for r in terms.collect()} == want
+    assert terms._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_few_queries_are_prepared_in_several_tasks(spark, monkeypatch):
+    corpus = spark.createDataFrame([(i, i, f"red cat {i}", "yes") for i in range(9)], "doc_pos long, case_id long, text string, reply string")
+    queries = spark.createDataFrame([(i, "red cat", False) for i in range(100, 150)], "case_id long, query string, blank boolean").coalesce(1)
+    seen = []
+    weights = rt.query_weights
+    monkeypatch.setattr(rt, "query_weights", lambda queries, index: seen.append(queries.rdd.getNumPartitions()) or weights(queries, index))
+    found = rt.bm25_topk(queries, CorpusIndex(corpus, []), 2).collect()
+    assert len(found) == 100 and seen == [spark.sparkContext.defaultParallelism]
