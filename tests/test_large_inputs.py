@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadline.functions.text import WS_CHARS, WS_CLASS, strip
 from threadline.operators import labels as lb
 from threadline.operators import retrieval as rt
+from threadline.operators import threads as th
 from threadline.operators.index import CorpusIndex, vector_terms
 from threadline.operators.search import Search
 
@@ -55,3 +56,26 @@ def test_few_queries_are_prepared_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(rt, "query_weights", lambda queries, index: seen.append(queries.rdd.getNumPartitions()) or weights(queries, index))
     found = rt.bm25_topk(queries, CorpusIndex(corpus, []), 2).collect()
     assert len(found) == 100 and seen == [spark.sparkContext.defaultParallelism]
+
+
+def test_threading_stores_no_texts(spark, monkeypatch):
+    # Made-up messages: a thread whose root and reply came twice, an unanswered one and a reply to nothing.
+    rows = [
+        (1, "ann", True, "my order is lost", None, 0),
+        (2, "NimbusHelp", False, "old reply", 1, 1),
+        (3, "ann", True, "still lost", 2, 2),
+        (4, "NimbusHelp", False, "found it", 3, 3),
+        (1, "ann", True, "my red order is lost", None, 4),
+        (2, "NimbusHelp", False, "new reply", 1, 5),
+        (5, "bob", True, "@nimbushelp are you there", None, 6),
+        (6, "NimbusHelp", False, "hello", 99, 7),
+    ]
+    columns = "tweet_id long, author_id string, inbound boolean, text string, in_response_to_tweet_id long, row_pos long"
+    tweets = spark.createDataFrame(rows + rows[4:6], columns).withColumn("created_at", F.lit("today"))
+    stored = []
+    store = th.materialize
+    monkeypatch.setattr(th, "materialize", lambda table, name: stored.append(table.columns) or store(table, name))
+    cases = th.build_cases(tweets).collect()
+    assert [(c.case_id, c.customer_text, c.first_agent_reply, c.agent_replies) for c in cases] == [(1, "my red order is lost", "found it", ["found it", "new reply"])]
+    assert [(c.case_id, c.customer_text) for c in th.unresolved_cases(tweets).collect()] == [(5, "@nimbushelp are you there")]
+    assert stored and not any("text" in columns for columns in stored)
