@@ -1,11 +1,14 @@
 """Work that has to stay small on large tables."""
 
+import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadline.functions.text import WS_CHARS, WS_CLASS, strip
+from threadline.operators import classifier as clf
 from threadline.operators import labels as lb
 from threadline.operators import retrieval as rt
 from threadline.operators import threads as th
@@ -79,3 +82,35 @@ def test_threading_stores_no_texts(spark, monkeypatch):
     assert [(c.case_id, c.customer_text, c.first_agent_reply, c.agent_replies) for c in cases] == [(1, "my red order is lost", "found it", ["found it", "new reply"])]
     assert [(c.case_id, c.customer_text) for c in th.unresolved_cases(tweets).collect()] == [(5, "@nimbushelp are you there")]
     assert stored and not any("text" in columns for columns in stored)
+
+
+def test_class_probabilities_do_not_multiply_the_terms_of_texts(spark, tmp_path):
+    # A model made up for the test: two folds, three classes, of which one is missing in the second fold.
+    terms = ["refund", "charger", "slow"]
+    cells = [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
+    coef = {(f, c, t): round(0.7 * f - 0.4 * c + 0.9 * i * (c - 1) + 0.3, 3) for f, c in cells for i, t in enumerate(terms)}
+    tables = {
+        "vocab": ([(t, i, 1.0 + i) for i, t in enumerate(terms)], "term string, idx int, tfidf_idf double"),
+        "coef": ([(f, c, terms.index(t), x, t) for (f, c, t), x in coef.items()], "fold int, cls int, idx int, coef double, term string"),
+        "intercept": ([(f, c, 0.1 * c - 0.2 * f) for f, c in cells], "fold int, cls int, intercept double"),
+        "calibration": ([(f, c, -1.0 - f, 0.5 * c) for f, c in cells], "fold int, cls int, a double, b double"),
+        "meta": ([(["x", "y", "z"], 3, 9)], "classes array<string>, vocabulary_size int, trained_samples bigint"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+    texts = {1: ["refund", "slow", "slow"], 2: ["charger"], 3: []}
+    table = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "case_id long, text string")
+    found = clf.IntentModel(spark, str(tmp_path), []).probabilities(table)
+    got = {r["case_id"]: {p["intent"]: p["p"] for p in r["probs"]} for r in found.collect()}
+    for case, words in texts.items():
+        raw = {t: (1 + math.log(words.count(t))) * (1.0 + i) for i, t in enumerate(terms) if t in words}
+        norm = math.sqrt(sum(x * x for x in raw.values()))
+        s = {}
+        for f, c in cells:
+            margin = sum(x / norm * coef[f, c, t] for t, x in raw.items()) + 0.1 * c - 0.2 * f
+            s[f, c] = 1 / (1 + math.exp((-1.0 - f) * margin + 0.5 * c))
+        expected = [sum(s[f, c] / sum(v for (g, _), v in s.items() if g == f) for f in (0, 1) if (f, c) in s) / 2 for c in range(3)]
+        assert [got[case][name] for name in "xyz"] == pytest.approx(expected)
+    # Texts are grouped by case alone, not by case, fold and class.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[case_id#\d+L?, fold", plan)
