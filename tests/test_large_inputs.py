@@ -114,3 +114,24 @@ def test_class_probabilities_do_not_multiply_the_terms_of_texts(spark, tmp_path)
     # Texts are grouped by case alone, not by case, fold and class.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[case_id#\d+L?, fold", plan)
+
+
+def test_intents_match_the_trigger_rules_once_per_text(spark):
+    class Model:
+        """Stands in for a trained model: always sure of the same class."""
+
+        def probabilities(self, texts):
+            ranked = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(name).alias("intent")) for p, name in ((0.9, "x"), (0.1, "y"))])
+            return texts.select("case_id", ranked.alias("probs"))
+
+        def in_vocab_words(self, texts):
+            return texts.select("case_id", F.lit(5).alias("in_vocab"))
+
+    rules = spark.createDataFrame([("strong_trigger", 1, "billing", "refund")], "ruleset string, priority int, label string, pattern string")
+    taxonomy = spark.createDataFrame([("billing", "escalate", True, "Hello")], "intent string, default_routing string, sensitive boolean, canned_reply string")
+    texts = spark.createDataFrame([(1, "REFUND please"), (2, "it is slow"), (3, " ")], "case_id long, customer_text string")
+    found = clf.predict(texts, Model(), rules, taxonomy)
+    assert {r["case_id"]: (r["intent"], r["method"]) for r in found.collect()} == {
+        1: ("billing", "strong_trigger"), 2: ("x", "model_high"), 3: ("general_feedback", "empty_input")
+    }
+    assert "refund" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
