@@ -11,6 +11,7 @@ from threadline.functions.text import WS_CHARS, WS_CLASS, strip
 from threadline.operators import classifier as clf
 from threadline.operators import labels as lb
 from threadline.operators import retrieval as rt
+from threadline.operators import splits as sp
 from threadline.operators import threads as th
 from threadline.operators.index import CorpusIndex, vector_terms
 from threadline.operators.search import Search
@@ -135,3 +136,21 @@ def test_intents_match_the_trigger_rules_once_per_text(spark):
         1: ("billing", "strong_trigger"), 2: ("x", "model_high"), 3: ("general_feedback", "empty_input")
     }
     assert "refund" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_split_cleans_each_text_once(spark, monkeypatch):
+    # Made-up cases: two with a keyword, four without, a short one, a link, one without text and one mostly not ASCII.
+    texts = ["please refund my  order as soon as you can", "I want a refund for the order of last week"]
+    texts += [f"the  app number {i} is very slow since yesterday" for i in range(4)] + ["refund", "http://example.org/refund/of/order", None, "refund " + "\u00e9" * 40]
+    cases = spark.createDataFrame([(i, x, f"reply {i}") for i, x in enumerate(texts)], "case_id long, customer_text string, first_agent_reply string")
+    rules = spark.createDataFrame([("baseline_keyword", 1, "billing", "refund")], "ruleset string, priority int, label string, pattern string")
+    taxonomy = spark.createDataFrame([("billing", "escalate", True, "Hello")], "intent string, default_routing string, sensitive boolean, canned_reply string")
+    plans = {}
+    store = sp.materialize
+    monkeypatch.setattr(sp, "materialize", lambda table, name: plans.update({name: table._jdf.queryExecution().optimizedPlan().toString()}) or store(table, name))
+    found = sp.stratified_split(cases, rules, taxonomy, dev_count=1, gold_count=1).collect()
+    assert {r.case_id for r in found if r.gold_intent == "billing"} == {0, 1}
+    assert all(r.customer_text == " ".join(texts[r.case_id].split()) and r.historical_agent_reply == f"reply {r.case_id}" for r in found)
+    assert len(found) == 4 and sorted(r.split for r in found) == ["dev", "dev", "golden", "golden"]
+    # Two replacements clean a text and one counts its ASCII characters.
+    assert plans["strata-pool"].count("regexp_replace") == 3 and "Join" not in plans["strata-pool"]
